@@ -36,7 +36,7 @@ def clean_sql(c: str) -> str:
     """Trim spaces and title-case each space-separated word; NULL stays NULL."""
     return (
         f"CASE WHEN {c} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(lower(trim({c}, ' ')), ' '),"
-        f" w -> upper(w[1]) || w[2:]), ' ') END"
+        f"lambda w: upper(w[1]) || w[2:]), ' ') END"
     )
 
 
@@ -52,3 +52,100 @@ lines AS (
            CASE WHEN service_zone IN {NA_LIST} THEN NULL ELSE service_zone END AS service_zone
     FROM latest
 )"""
+
+
+def double_text_sql(c: str) -> str:
+    """A double's text form as fingerprints use it (values below 1e7 and from 1e-3)."""
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN 'NaN' "
+        f"WHEN {c} = 0 AND signbit({c}) THEN '-0.0' ELSE CAST({c} AS VARCHAR) END"
+    )
+
+
+def ts_text_sql(c: str) -> str:
+    """A UTC instant as 'yyyy-MM-dd HH:mm:ss[.fraction]'."""
+    return f"CAST({c} AT TIME ZONE 'UTC' AS VARCHAR)"
+
+
+TRIP_TEXT_KINDS = [
+    ("VendorID", "int"),
+    ("tpep_pickup_datetime", "ts"),
+    ("tpep_dropoff_datetime", "ts"),
+    ("passenger_count", "int"),
+    ("trip_distance", "double"),
+    ("RatecodeID", "int"),
+    ("store_and_fwd_flag", "text"),
+    ("PULocationID", "int"),
+    ("DOLocationID", "int"),
+    ("payment_type", "int"),
+    ("fare_amount", "double"),
+    ("extra", "double"),
+    ("mta_tax", "double"),
+    ("tip_amount", "double"),
+    ("tolls_amount", "double"),
+    ("improvement_surcharge", "double"),
+    ("total_amount", "double"),
+    ("congestion_surcharge", "double"),
+    ("airport_fee", "double"),
+    ("cbd_congestion_fee", "double"),
+]
+
+
+def fingerprint_sql(extra: list[str] = ()) -> str:
+    """sha256 over the 20 trip columns' text forms (then ``extra`` text columns), NULLs skipped."""
+    parts = []
+    for name, kind in TRIP_TEXT_KINDS:
+        if kind == "double":
+            parts.append(double_text_sql(name))
+        elif kind == "ts":
+            parts.append(ts_text_sql(name))
+        else:
+            parts.append(f"CAST({name} AS VARCHAR)")
+    parts.extend(extra)
+    return f"sha256(concat_ws('||', {', '.join(parts)}))"
+
+
+TRIP_COLUMN_LIST = ", ".join(name for name, _ in TRIP_TEXT_KINDS)
+
+
+def bronze_sql(stamp: str) -> str:
+    """Bronze trip rows: declared columns, folder year/month, a load stamp literal."""
+    folder = folder_sql("source_path")
+    return (
+        f"SELECT {TRIP_COLUMN_LIST}, substr({folder}, 1, 4) AS year, substr({folder}, 6, 2) AS month, "
+        f"'{stamp}'::TIMESTAMPTZ AS ingestion_date, source_path FROM trip_records"
+    )
+
+
+# Accepted lookup lines per copy (cleaned, hashed, conflicts removed) and
+# the dimension replayed from them: a version starts wherever an id's hash
+# differs from its previous accepted hash, and ends where the next starts.
+ZONE_DIM_CTE = f"""
+typed AS (
+    SELECT snapshot_at, file_line, LocationID AS raw_id, {id_sql('LocationID')} AS id,
+           {clean_sql('Borough')} AS b, {clean_sql('Zone')} AS z, {clean_sql('service_zone')} AS s
+    FROM zone_lookup
+),
+hashed AS (
+    SELECT *, sha256(concat_ws('||', CAST(id AS VARCHAR), b, z, s)) AS h FROM typed WHERE id IS NOT NULL
+),
+conflicts AS (
+    SELECT snapshot_at, id FROM hashed GROUP BY snapshot_at, id HAVING count(DISTINCT h) > 1
+),
+accepted AS (
+    SELECT DISTINCT snapshot_at, id, h, b, z, s FROM hashed x
+    WHERE NOT EXISTS (SELECT 1 FROM conflicts c WHERE c.snapshot_at = x.snapshot_at AND c.id = x.id)
+),
+seq AS (
+    SELECT *, lag(h) OVER (PARTITION BY id ORDER BY snapshot_at) AS prev_h FROM accepted
+),
+starts AS (SELECT * FROM seq WHERE prev_h IS NULL OR prev_h <> h),
+dim AS (
+    SELECT id AS location_id, b AS borough, z AS zone, s AS service_zone, snapshot_at AS ingestion_date,
+           h AS row_hash, snapshot_at AS start_date,
+           lead(snapshot_at) OVER (PARTITION BY id ORDER BY snapshot_at) AS end_date
+    FROM starts
+),
+zone_dim AS (
+    SELECT *, end_date IS NULL AS is_current FROM dim
+)"""

@@ -108,3 +108,37 @@ NA_TOKENS = ["", "N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan", "#N/A
 
 # Code sets of the trip code lookup, named after the trip columns they label.
 CODE_SETS = ["VendorID", "RatecodeID", "payment_type"]
+
+BRONZE_TRIP_SCHEMA = StructType(
+    TRIP_SCHEMA.fields
+    + [
+        StructField("year", StringType(), True),
+        StructField("month", StringType(), True),
+        StructField("ingestion_date", TimestampType(), True),
+    ]
+)
+SILVER_TRIP_SCHEMA = StructType(BRONZE_TRIP_SCHEMA.fields + [StructField("row_hash", StringType(), True)])
+BRONZE_ZONE_SCHEMA = StructType(ZONE_SCHEMA.fields + [StructField("ingestion_date", TimestampType(), True)])
+FACT_TRIP_SCHEMA = StructType(
+    [
+        StructField("row_hash", StringType(), True),
+        StructField("tpep_pickup_datetime", TimestampType(), True),
+        StructField("PULocationID", IntegerType(), True),
+        StructField("fare_amount", DoubleType(), True),
+        StructField("trip_distance", DoubleType(), True),
+        StructField("year", StringType(), True),
+        StructField("month", StringType(), True),
+        StructField("zone_sk", LongType(), True),
+        StructField("borough", StringType(), True),
+        StructField("zone", StringType(), True),
+        StructField("service_zone", StringType(), True),
+    ]
+)
+ZONE_REJECT_SCHEMA = StructType(
+    [
+        StructField("snapshot_at", TimestampType(), True),
+        StructField("file_line", LongType(), True),
+        StructField("LocationID", StringType(), True),
+        StructField("reason", StringType(), True),
+    ]
+)

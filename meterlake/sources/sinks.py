@@ -107,3 +107,45 @@ def refresh_table(spark: SparkSession, table: str, partitioned: bool = False) ->
     if partitioned:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Version folders ``base/v<NNNNNN>`` whose write committed, oldest first.
+
+    Spark writes ``_SUCCESS`` only when a write job commits, so a version
+    left half-written by a stopped run is never taken for the table.
+    """
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(name)
+    return [f"{base.rstrip('/')}/{name}" for name in sorted(found)]
+
+
+def next_version(spark: SparkSession, base: str) -> str:
+    """A new version folder under ``base``, numbered after every existing one."""
+    fs, root = _fs(spark, base)
+    highest = -1
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                highest = max(highest, int(name[1:]))
+    return f"{base.rstrip('/')}/v{highest + 1:06d}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))

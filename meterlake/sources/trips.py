@@ -30,11 +30,12 @@ from meterlake.schemas import SOURCE_PATH, TRIP_SCHEMA
 from meterlake.session import use_utc
 
 
-def conform(df: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+def conform(df: DataFrame, schema: StructType = TRIP_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
     """Exactly the schema's columns, in order and type, matched ignoring case.
 
-    A declared column missing from ``df`` is NULL; extra columns are dropped.
-    Declared non-null fields are not enforced.
+    A declared column missing from ``df`` is NULL; extra columns are dropped
+    unless named in ``keep`` (appended after the declared ones).  Declared
+    non-null fields are not enforced.
     """
     by_lower = {}
     for name in df.columns:
@@ -44,7 +45,7 @@ def conform(df: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
         found = by_lower.get(field.name.lower())
         source = F.col(f"`{found}`") if found is not None else F.lit(None)
         cols.append(source.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{name}`") for name in keep])
 
 
 def read_trip_files(
