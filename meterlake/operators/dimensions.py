@@ -194,3 +194,35 @@ def snapshot_changes(accepted: DataFrame, rejected: DataFrame, copy_col: str = "
         skip_earlier, ["later", "location_id"], "left_anti"
     )
     return diffs.select(F.col("later").alias(copy_col), "location_id", "change")
+
+
+def replay_dimension(accepted: DataFrame, copy_col: str = "snapshot_at") -> DataFrame:
+    """The dimension that merging every copy in time order produces, in one pass.
+
+    A version starts at each copy where an id's accepted hash differs from
+    its previous accepted hash and ends where the id's next version starts.
+    Gives the same rows as applying ``merge_copy`` copy by copy, without
+    writing intermediate versions; windows are partitioned by id.
+    """
+    by_id = Window.partitionBy("location_id").orderBy(copy_col)
+    starts = accepted.withColumn("__prev", F.lag("row_hash").over(by_id)).where(
+        F.col("__prev").isNull() | (F.col("__prev") != F.col("row_hash"))
+    )
+    versions = starts.withColumn("end_date", F.lead(copy_col).over(by_id))
+    return versions.select(
+        "location_id",
+        "borough",
+        "zone",
+        "service_zone",
+        F.col(copy_col).alias("ingestion_date"),
+        "row_hash",
+        F.col(copy_col).alias("start_date"),
+        "end_date",
+        F.col("end_date").isNull().alias("is_current"),
+    )
+
+
+def current_from_copies(lookup: DataFrame) -> DataFrame:
+    """Current version of each zone, straight from the raw lookup copies."""
+    accepted, _ = split_source(lookup)
+    return current_versions(replay_dimension(accepted))
