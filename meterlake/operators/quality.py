@@ -35,6 +35,15 @@ def identity_keys(df: DataFrame, columns: list[str] = ROW_IDENTITY) -> list:
     return keys
 
 
+def _restore_negative_zeros(df: DataFrame) -> DataFrame:
+    """Put back the -0.0 values that grouping normalized, then drop the flags."""
+    flags = [c for c in df.columns if c.startswith("__negzero_")]
+    restored = {
+        f[len("__negzero_"):]: F.when(F.col(f), F.lit(-0.0)).otherwise(F.col(f[len("__negzero_"):])) for f in flags
+    }
+    return df.withColumns(restored).drop(*flags)
+
+
 def folder_counts(trips: DataFrame) -> DataFrame:
     """Trips per landing folder with the folder's year and month text."""
     folder = folder_of(SOURCE_PATH)
@@ -59,7 +68,7 @@ def duplicate_groups(trips: DataFrame) -> DataFrame:
     """
     keys = identity_keys(trips)
     groups = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    return groups.select(
+    return _restore_negative_zeros(groups).select(
         row_fingerprint(TRIP_COLUMNS).alias("row_hash"), SOURCE_PATH, "tpep_pickup_datetime", "copies"
     )
 
@@ -69,7 +78,7 @@ def dedup_rows(trips: DataFrame) -> DataFrame:
     keys = identity_keys(trips)
     flags = [k for k in keys[len(ROW_IDENTITY):]]
     flagged = trips.select(*ROW_IDENTITY, *flags)
-    return flagged.dropDuplicates(flagged.columns).select(*ROW_IDENTITY)
+    return _restore_negative_zeros(flagged.dropDuplicates(flagged.columns)).select(*ROW_IDENTITY)
 
 
 def unmatched_ids_by_role(trips: DataFrame, current: DataFrame) -> DataFrame:
