@@ -31,6 +31,14 @@ def _qualified(spark: SparkSession, root: str) -> str | None:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` fully qualified the way Spark reports file paths (scheme included)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jpath).toString().rstrip("/")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Objects under ``root`` with paths relative to it; empty if ``root`` is absent."""
     qualified = _qualified(spark, root)
