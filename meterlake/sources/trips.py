@@ -128,3 +128,22 @@ def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
             cols.append(src.cast(types[key]).alias(name))
         aligned.append(frame.select(*cols))
     return reduce(lambda a, b: a.unionByName(b), aligned)
+
+
+def read_month_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read Parquet files whose layouts drift between months, stacked by name.
+
+    Files are grouped by their own schema (read from the footers), each
+    group is one multi-file scan, and the groups are stacked with
+    ``stack_by_name``.  Layout changes are rare, so there are few groups
+    however many files there are.
+    """
+    groups: dict[str, list[str]] = {}
+    schemas: dict[str, StructType] = {}
+    for path in paths:
+        schema = spark.read.parquet(path).schema
+        key = schema.json()
+        groups.setdefault(key, []).append(path)
+        schemas[key] = schema
+    frames = [spark.read.schema(schemas[key]).parquet(*files) for key, files in groups.items()]
+    return stack_by_name(frames)
