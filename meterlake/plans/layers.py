@@ -149,15 +149,22 @@ def merge_zone_copies(lookup: DataFrame, wh: Warehouse) -> DataFrame:
     Rejected lines go to ``quarantine.zone_rejects`` with their reason.  Each
     copy that changes something is merged in one step into a new version
     folder, so the table never reads and overwrites the same location; a
-    copy that changes nothing writes nothing, which makes reruns no-ops.
+    copy that changes nothing writes nothing.  Copies no newer than the
+    dimension's latest change are skipped, which makes reruns no-ops.
     """
     spark = lookup.sparkSession
     accepted, rejected = dimensions.split_source(lookup)
     accepted = accepted.checkpoint()
     sinks.replace_table(rejected.hint("rebalance"), wh.path("quarantine.zone_rejects"), table="quarantine.zone_rejects")
-    # One entry per landed copy of the lookup: a short list.
-    copies = [r[0] for r in lookup.select(F.unix_micros("snapshot_at")).distinct().orderBy(1).collect()]
     dim = current_dimension(spark, wh)
+    # Copies up to the dimension's latest change were applied by an earlier
+    # run; applying them again to the newer dimension would regress it.
+    applied = dim.select(F.greatest(F.max(F.unix_micros("start_date")), F.max(F.unix_micros("end_date")))).scalar()
+    copies_df = lookup.select(F.unix_micros("snapshot_at").alias("t")).distinct()
+    if applied is not None:
+        copies_df = copies_df.where(F.col("t") > applied)
+    # One entry per landed copy of the lookup: a short list.
+    copies = [r[0] for r in copies_df.orderBy("t").collect()]
     for micros in copies:
         at = F.timestamp_micros(F.lit(micros))
         source = accepted.where(F.unix_micros("snapshot_at") == micros).drop("snapshot_at")

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql.types import StructField, StructType
 
 from meterlake.operators import quality, sketches
 from meterlake.plans import analytics
@@ -24,7 +25,8 @@ def _trip(spark, rows):
         r = [None] * 20
         r[0], r[1], r[7], r[8], r[10], r[11] = 1, dt.datetime(2025, 6, 1), 5, 6, fare, extra
         full.append(tuple(r) + (src,))
-    schema = TRIP_SCHEMA.add("source_path", "string")
+    schema = StructType([StructField(f.name, f.dataType, True) for f in TRIP_SCHEMA.fields])
+    schema = schema.add("source_path", "string")
     return spark.createDataFrame(full, schema)
 
 
