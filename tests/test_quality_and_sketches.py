@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from meterlake.operators import quality, sketches
@@ -64,10 +65,8 @@ def test_approx_distinct_within_five_percent(spark):
     approx = {r.month: (r.pu_zones, r.do_zones) for r in sketches.approx_distinct_zones(trips).collect()}
     exact = {
         r[0]: (r[1], r[2])
-        for r in trips.selectExpr("date_format(tpep_pickup_datetime, 'yyyy-MM') AS m", "PULocationID", "DOLocationID")
-        .groupBy("m")
-        .agg({"PULocationID": "count_distinct", "DOLocationID": "count_distinct"})
-        .selectExpr("m", "`count(DISTINCT PULocationID)`", "`count(DISTINCT DOLocationID)`")
+        for r in trips.groupBy(F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+        .agg(F.countDistinct("PULocationID"), F.countDistinct("DOLocationID"))
         .collect()
     }
     for month, (pu, do) in exact.items():
