@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meterlake.functions.columns import month_key, nan_to_null
 from meterlake.operators.joins import broadcast_checked
+from meterlake.session import shared_root
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -65,19 +67,93 @@ def duration_by_zone(trips: DataFrame) -> DataFrame:
     """Count, mean, median and maximum trip minutes per pickup zone.
 
     Durations stay integral microseconds until the end, so the sum is exact
-    and the median of an even count is the exact midpoint.
+    and the median of an even count is the exact midpoint.  The median is
+    found by range refinement (``exact_medians``), so a hot pickup zone is
+    never gathered into one task.
     """
     d = trip_durations(trips)
     agg = d.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.col("micros").cast("decimal(38,0)")).alias("__sum"),
-        F.median("micros").alias("__median"),
         F.max("micros").alias("__max"),
     )
-    return agg.select(
-        "PULocationID",
+    medians = exact_medians(d, "PULocationID", "micros")
+    joined = agg.join(medians, agg["PULocationID"].eqNullSafe(medians["PULocationID"]), "left").drop(medians["PULocationID"])
+    return joined.select(
+        agg["PULocationID"],
         "trips",
         (F.col("__sum").cast("double") / (F.col("trips") * MICROS_PER_MINUTE)).alias("avg_minutes"),
-        (F.col("__median") / MICROS_PER_MINUTE).alias("median_minutes"),
+        (F.col("median") / MICROS_PER_MINUTE).alias("median_minutes"),
         (F.col("__max") / MICROS_PER_MINUTE).alias("max_minutes"),
     )
+
+
+def exact_medians(
+    df: DataFrame, group: str, value: str, buckets: int = 4096, max_band: int = 100_000, max_rounds: int = 40
+) -> DataFrame:
+    """Exact median of an integer column per group, with bounded work per task.
+
+    No group's values are ever gathered in one place.  Each group has one
+    or two target ranks (the middle one or two).  A round narrows every
+    unresolved target's value range: the rows still in range are counted
+    per (group, target, bucket) of ``buckets`` equal-width buckets, which
+    Spark combines map-side, and the bucket holding the target rank becomes
+    the new range.  A target is resolved when its range holds one distinct
+    value, or at most ``max_band`` rows, which are then ranked exactly.
+    Rounds scan the input again; the range shrinks by up to ``buckets``
+    times per round.  Returns (group, median) with the median as a double,
+    the mean of the two middle values for an even count.
+    """
+    shared_root(df.sparkSession)
+    base = df.select(F.col(group).alias("__g"), F.col(value).cast("long").alias("__v")).where(F.col("__v").isNotNull())
+
+    def in_range(targets: DataFrame) -> DataFrame:
+        """Rows of ``base`` inside each target's current range (NULL groups included)."""
+        t = broadcast_checked(targets.withColumnRenamed("__g", "__tg"))
+        joined = base.join(t, base["__g"].eqNullSafe(t["__tg"])).drop("__tg")
+        return joined.where((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
+
+    stats = base.groupBy("__g").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__v").alias("lo"), F.max("__v").alias("hi")
+    )
+    ranks = F.array_distinct(
+        F.array(F.floor((F.col("__n") - 1) / 2).cast("long"), F.ceil((F.col("__n") - 1) / 2).cast("long"))
+    )
+    targets = stats.select(
+        "__g", F.explode(ranks).alias("__k"), "lo", "hi", F.lit(0).cast("long").alias("below"), F.col("__n").alias("rows")
+    ).checkpoint()
+    for _ in range(max_rounds):
+        open_ = targets.where((F.col("rows") > max_band) & (F.col("lo") < F.col("hi")))
+        if open_.isEmpty():
+            break
+        done = targets.where((F.col("rows") <= max_band) | (F.col("lo") >= F.col("hi")))
+        width = (F.col("hi") - F.col("lo") + 1).cast("double")
+        inside = in_range(open_)
+        bucket = F.least(F.floor((F.col("__v") - F.col("lo")) * buckets / width), F.lit(buckets - 1)).cast("long")
+        hist = inside.groupBy("__g", "__k", "below", bucket.alias("__b")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmin"), F.max("__v").alias("bmax")
+        )
+        upto = F.sum("c").over(
+            Window.partitionBy("__g", "__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
+        )
+        placed = hist.withColumn("__upto", F.col("below") + upto)
+        chosen = placed.where((F.col("__upto") - F.col("c") <= F.col("__k")) & (F.col("__k") < F.col("__upto"))).select(
+            "__g",
+            "__k",
+            F.col("bmin").alias("lo"),
+            F.col("bmax").alias("hi"),
+            (F.col("__upto") - F.col("c")).alias("below"),
+            F.col("c").alias("rows"),
+        )
+        targets = done.unionByName(chosen).checkpoint()
+    single = targets.where(F.col("lo") >= F.col("hi")).select("__g", "__k", F.col("lo").alias("__value"))
+    banded = targets.where(F.col("lo") < F.col("hi"))
+    band_rows = in_range(banded)
+    ranked = band_rows.withColumn(
+        "__r", F.row_number().over(Window.partitionBy("__g", "__k").orderBy("__v")) - 1 + F.col("below")
+    )
+    picked = ranked.where(F.col("__r") == F.col("__k")).select("__g", "__k", F.col("__v").alias("__value"))
+    values = single.unionByName(picked)
+    return values.groupBy(F.col("__g").alias(group)).agg(
+        (F.sum(F.col("__value").cast("double")) / F.count(F.lit(1))).alias("median")
+    )

@@ -16,6 +16,7 @@ from meterlake.operators import analytics, dimensions, reports, sketches
 from meterlake.plans import reports as reports_plan
 from meterlake.plans.sql import ZONE_DIM_CTE, folder_sql, money_sql, month_sql
 from meterlake.schemas import CODE_SETS, MONEY_COLUMNS
+from meterlake.session import shared_root
 from meterlake.sources import tables, zones
 
 # Instant the dimension is shown at by the history example.
@@ -27,8 +28,15 @@ def _trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The zone dimension, materialized once in the checkpoint folder.
+
+    It is a few hundred rows but a multi-stage plan; checkpointing it lets
+    the size check and every join read the small stored result instead of
+    recomputing the plan, and cuts its lineage.
+    """
+    shared_root(spark)
     accepted, _ = dimensions.split_source(tables.zone_lookup(spark, root))
-    return dimensions.replay_dimension(accepted)
+    return dimensions.replay_dimension(accepted).checkpoint()
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from meterlake.plans.sql import (
     month_sql,
 )
 from meterlake.schemas import SOURCE_PATH, ZONE_NAME_COLUMNS
-from meterlake.session import new_run_folder
+from meterlake.session import new_run_folder, shared_root
 from meterlake.sources import sinks, tables
 from meterlake.sources.trips import conform
 from meterlake.sources.zones import latest_copy
@@ -72,7 +72,8 @@ def run_trips_dedup(spark: SparkSession, root: str) -> DataFrame:
 def run_dropoff_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Pickup and dropoff ids with no current zone version, counted by role."""
     accepted, _ = dimensions.split_source(tables.zone_lookup(spark, root))
-    current = dimensions.current_versions(dimensions.replay_dimension(accepted))
+    shared_root(spark)
+    current = dimensions.current_versions(dimensions.replay_dimension(accepted)).checkpoint()
     return quality.unmatched_ids_by_role(tables.trip_records(spark, root), current)
 
 

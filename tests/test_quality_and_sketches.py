@@ -114,3 +114,22 @@ def test_duration_median_is_exact(spark):
             by.setdefault(r.PULocationID, []).append(micros)
     for zone, values in by.items():
         assert got[zone] == float(np.median(np.array(values, dtype=np.float64))) / 60_000_000
+
+
+def test_exact_medians_refine_large_groups(spark):
+    # Small band and bucket sizes force several refinement rounds, including
+    # a group of repeated values and a group with an even count.
+    rows = [("a", v) for v in range(0, 10_000, 3)] + [("b", 7)] * 500 + [("c", v * v) for v in range(1001)]
+    rows += [("d", 5), ("d", 9)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: r.median for r in sketches.exact_medians(df, "g", "v", buckets=4, max_band=10).collect()}
+    by = {}
+    for g, v in rows:
+        by.setdefault(g, []).append(v)
+    assert got == {g: float(np.median(np.array(vs, dtype=np.float64))) for g, vs in by.items()}
+
+
+def test_exact_medians_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1), (None, 4), ("x", 2)], "g string, v long")
+    got = {r.g: r.median for r in sketches.exact_medians(df, "g", "v", buckets=2, max_band=1).collect()}
+    assert got == {None: 2.5, "x": 2.0}
