@@ -159,7 +159,7 @@ def merge_zone_copies(lookup: DataFrame, wh: Warehouse) -> DataFrame:
     dim = current_dimension(spark, wh)
     # Copies up to the dimension's latest change were applied by an earlier
     # run; applying them again to the newer dimension would regress it.
-    applied = dim.select(F.greatest(F.max(F.unix_micros("start_date")), F.max(F.unix_micros("end_date")))).scalar()
+    applied = dim.select(F.greatest(F.max(F.unix_micros("start_date")), F.max(F.unix_micros("end_date")))).first()[0]
     copies_df = lookup.select(F.unix_micros("snapshot_at").alias("t")).distinct()
     if applied is not None:
         copies_df = copies_df.where(F.col("t") > applied)

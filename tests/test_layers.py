@@ -97,6 +97,7 @@ def test_merge_job_writes_nothing_on_a_rerun(spark):
     first = sorted(map(tuple, jobs.merge_zone_copies(lookup, wh).collect()), key=str)
     versions = sinks.committed_versions(spark, wh.path("silver.zone"))
     second = sorted(map(tuple, jobs.merge_zone_copies(lookup, wh).collect()), key=str)
+    assert len(first) > 0 and len(versions) > 1
     assert first == second and sinks.committed_versions(spark, wh.path("silver.zone")) == versions
 
 
