@@ -92,6 +92,9 @@ def register_table(
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`")
+    if spark.catalog.tableExists(table) and _location(spark, table) == _qualify(spark, path):
+        refresh_table(spark, table, partitioned=bool(partition_by))
+        return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     data_cols = [f for f in schema.fields if f.name not in partition_by]
     part_cols = [schema[name] for name in partition_by]
@@ -102,6 +105,16 @@ def register_table(
     refresh_table(spark, table, partitioned=bool(partition_by))
 
 
+def _location(spark: SparkSession, table: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return _qualify(spark, rows[0]["data_type"]) if rows else None
+
+
+def _qualify(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toString().rstrip("/")
+
+
 def refresh_table(spark: SparkSession, table: str, partitioned: bool = False) -> None:
     """Make files and partitions written since registration visible through the name."""
     if partitioned:

@@ -107,3 +107,13 @@ def test_gold_fact_keeps_every_silver_row(spark):
     assert fact.count() == tables.trip_records(spark, root).count()
     keyed = fact.where(F.col("zone_sk").isNotNull())
     assert keyed.select("PULocationID", "zone_sk").distinct().groupBy("PULocationID").count().where("count > 1").count() == 0
+
+
+def test_later_writes_are_visible_through_the_name_after_a_refresh(spark, tmp_root):
+    path = os.path.join(tmp_root, "t2")
+    sinks.replace_table(_kv(spark, [("2025", "06", 1)]), path, ["year", "month"], table="testdb.kv2")
+    sinks.append_rows(_kv(spark, [("2025", "09", 2)]), path, ["year", "month"])
+    sinks.refresh_table(spark, "testdb.kv2", partitioned=True)
+    assert spark.sql("SELECT count(*) FROM testdb.kv2").first()[0] == 2
+    sinks.register_table(spark, "testdb.kv2", path, _kv(spark, []).schema, ["year", "month"])
+    assert spark.sql("SELECT count(*) FROM testdb.kv2").first()[0] == 2
