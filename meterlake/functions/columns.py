@@ -47,8 +47,15 @@ def month_key(ts: ColumnOrName) -> Column:
 
 
 def folder_of(path: ColumnOrName) -> Column:
-    """The path segment directly above the file name ('' if there is none)."""
-    return F.regexp_extract(_col(path), r"([^/]+)/[^/]+$", 1)
+    """The path segment directly above the file name ('' if there is none).
+
+    Same result as extracting ``([^/]+)/[^/]+$``, in linear time: the
+    regular expression retries from every position of the path.
+    """
+    path = _col(path)
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    has_both = (F.instr(path, "/") > 0) & (F.substring_index(path, "/", -1) != "")
+    return F.when(path.isNull(), F.lit(None)).when(has_both, folder).otherwise(F.lit(""))
 
 
 def parse_location_id(text: ColumnOrName) -> Column:

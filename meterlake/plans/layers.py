@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import folder_of
 from meterlake.operators import dimensions, layers
-from meterlake.operators.joins import broadcast_checked
+from meterlake.operators.joins import broadcast_checked, spread_if_narrow
 from meterlake.operators.sequence import consecutive_ids
 from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql
 from meterlake.schemas import (
@@ -150,12 +150,20 @@ def merge_zone_copies(lookup: DataFrame, wh: Warehouse) -> DataFrame:
     copy that changes something is merged in one step into a new version
     folder, so the table never reads and overwrites the same location; a
     copy that changes nothing writes nothing.  Copies no newer than the
-    dimension's latest change are skipped, which makes reruns no-ops.
+    dimension's latest change are skipped, which makes reruns no-ops.  The
+    first build replays all copies at once (same versions, one write).
     """
     spark = lookup.sparkSession
     accepted, rejected = dimensions.split_source(lookup)
     accepted = accepted.checkpoint()
     sinks.replace_table(rejected.hint("rebalance"), wh.path("quarantine.zone_rejects"), table="quarantine.zone_rejects")
+    if not sinks.committed_versions(spark, wh.path("silver.zone")):
+        # First build: replaying every copy gives the same versions as
+        # merging them one by one, in a single write.
+        path = sinks.next_version(spark, wh.path("silver.zone"))
+        built = dimensions.replay_dimension(accepted).select(*ZONE_DIM_COLUMNS)
+        sinks.replace_table(built.hint("rebalance"), path, table="silver.zone")
+        return sinks.read_stored(spark, path, ZONE_DIM_SCHEMA)
     dim = current_dimension(spark, wh)
     # Copies up to the dimension's latest change were applied by an earlier
     # run; applying them again to the newer dimension would regress it.
@@ -267,8 +275,10 @@ def run_current_zones(spark: SparkSession, root: str) -> DataFrame:
 def run_gold_fact_trips(spark: SparkSession, root: str) -> DataFrame:
     """The trip fact: silver trips with their pickup zone's current version and key."""
     wh = _warehouse(spark, "gold-fact")
-    silver = layers.silver_trips(layers.bronze_trips(tables.trip_records(spark, root), AS_OF))
-    dim = merge_zone_copies(tables.zone_lookup(spark, root), wh)
+    raw = spread_if_narrow(tables.trip_records(spark, root))
+    silver = layers.silver_trips(layers.bronze_trips(raw, AS_OF))
+    accepted, _ = dimensions.split_source(tables.zone_lookup(spark, root))
+    dim = dimensions.replay_dimension(accepted).checkpoint()
     return build_gold_fact(silver, dim, wh)
 
 

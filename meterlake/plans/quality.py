@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import dimensions, layers, quality
+from meterlake.operators.joins import spread_if_narrow
 from meterlake.plans.layers import Warehouse
 from meterlake.plans.sql import (
     TRIP_COLUMN_LIST,
@@ -40,7 +41,7 @@ def run_zone_clean_text(spark: SparkSession, root: str) -> DataFrame:
 
 def run_trip_row_hash(spark: SparkSession, root: str) -> DataFrame:
     """SHA-256 fingerprint of each trip row's 20 columns."""
-    hashed = layers.trip_hash(tables.trip_records(spark, root))
+    hashed = layers.trip_hash(spread_if_narrow(tables.trip_records(spark, root)))
     return hashed.select(SOURCE_PATH, "PULocationID", "tpep_pickup_datetime", "row_hash")
 
 

@@ -114,3 +114,10 @@ def test_month_key_and_folder(spark):
         [(dt.datetime(2025, 6, 30, 23, 59, 59), "trips/2025-07/x.parquet"), (None, "x.parquet")], "t timestamp, p string"
     )
     assert [tuple(r) for r in df.select(month_key("t"), folder_of("p")).collect()] == [("2025-06", "2025-07"), (None, "")]
+
+
+def test_folder_matches_the_path_pattern_on_edge_cases(spark):
+    paths = ["trips/2025-07/x.parquet", "x.parquet", "a//b", "trips/2025-07/", "/x", "a/b/c/d.parquet", "", None, "s3://b/k/f"]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    got = df.select(folder_of("p").alias("f"), F.regexp_extract("p", r"([^/]+)/[^/]+$", 1).alias("r")).collect()
+    assert [r.f for r in got] == [r.r for r in got]

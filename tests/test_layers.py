@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from meterlake.operators import layers
+from meterlake.operators import dimensions, layers
 from meterlake.plans import layers as jobs
 from meterlake.schemas import BRONZE_TRIP_COLUMNS, SILVER_TRIP_SCHEMA
 from meterlake.sources import sinks, tables
@@ -91,14 +91,19 @@ def test_reload_month_touches_one_partition(spark):
     assert out.count() == raw.count()
 
 
-def test_merge_job_writes_nothing_on_a_rerun(spark):
+def test_merge_job_builds_then_merges_new_copies_and_reruns_as_no_op(spark):
     wh = jobs.Warehouse(os.path.join(spark.sparkContext.getCheckpointDir(), "merge-rerun"))
     lookup = tables.zone_lookup(spark, data_dir("sf0.001"))
-    first = sorted(map(tuple, jobs.merge_zone_copies(lookup, wh).collect()), key=str)
+    copies = sorted(r[0] for r in lookup.select("snapshot_at").distinct().collect())
+    jobs.merge_zone_copies(lookup.where(F.col("snapshot_at") <= F.lit(copies[2])), wh)
+    merged = sorted(map(tuple, jobs.merge_zone_copies(lookup, wh).collect()), key=str)
+    accepted, _ = dimensions.split_source(lookup)
+    replayed = sorted(map(tuple, dimensions.replay_dimension(accepted).collect()), key=str)
+    assert merged == replayed and len(merged) > 0
     versions = sinks.committed_versions(spark, wh.path("silver.zone"))
-    second = sorted(map(tuple, jobs.merge_zone_copies(lookup, wh).collect()), key=str)
-    assert len(first) > 0 and len(versions) > 1
-    assert first == second and sinks.committed_versions(spark, wh.path("silver.zone")) == versions
+    assert len(versions) >= 2
+    again = sorted(map(tuple, jobs.merge_zone_copies(lookup, wh).collect()), key=str)
+    assert again == merged and sinks.committed_versions(spark, wh.path("silver.zone")) == versions
 
 
 def test_gold_fact_keeps_every_silver_row(spark):
