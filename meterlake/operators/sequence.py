@@ -3,8 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one
 task.  Here rows are range-partitioned and sorted on the order keys, each
 partition numbers its rows locally, and each partition's offset is the
-number of rows in all partitions before it.  Only one row per partition
-meets the driver-free offset computation, so the work stays spread out.
+number of rows in all partitions before it.  The offsets need only one
+count per partition, so the numbering itself stays spread over all tasks.
 
 The numbered rows are checkpointed before offsets are computed, so both
 passes see the same partitions even if an executor is lost in between.

@@ -162,7 +162,7 @@ def run_heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitter_routes(_trips(spark, root))
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL: the same results stated in DuckDB SQL, for tests ---
 
 _M = month_sql("tpep_pickup_datetime")
 _CUR = f"WITH {ZONE_DIM_CTE}, cur AS (SELECT * FROM zone_dim WHERE is_current)"

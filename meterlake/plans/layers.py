@@ -316,7 +316,7 @@ def registered_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- result SQL: the same results stated in DuckDB SQL, for tests ---
 
 _BRONZE = bronze_sql("2026-12-15 00:00:00+00")
 _SILVER = f"SELECT *, {fingerprint_sql(['year', 'month'])} AS row_hash FROM ({_BRONZE})"

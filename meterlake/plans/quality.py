@@ -89,7 +89,7 @@ def run_zone_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.snapshot_changes(accepted, rejected)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL: the same results stated in DuckDB SQL, for tests ---
 
 TRIPS_DECLARED_SCHEMA_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trip_records"
 

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries of the reports.
+"""SQL fragments shared by the result queries of the reports.
 
-The reference queries restate what a report returns in DuckDB's dialect,
+The result queries restate what a report returns in DuckDB's dialect,
 over views named after the input tables, so a test can compare the Spark
 plan with an independent engine.  Timestamps are UTC instants; DuckDB
 renders them in UTC through ``AT TIME ZONE 'UTC'``.
