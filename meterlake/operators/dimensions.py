@@ -29,7 +29,10 @@ from meterlake.schemas import ZONE_DIM_COLUMNS, ZONE_NAME_COLUMNS
 RENAMES = {"LocationID": "location_id", "Borough": "borough", "Zone": "zone"}
 
 
-def _ts(value: datetime | Column) -> Column:
+def _ts(value: datetime | Column | None) -> Column:
+    """A timestamp column: the value given, or the query's current time for None."""
+    if value is None:
+        return F.current_timestamp()
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
 
 
@@ -43,7 +46,7 @@ def with_zone_hash(df: DataFrame) -> DataFrame:
     return df.withColumn("row_hash", row_fingerprint(["LocationID", *ZONE_NAME_COLUMNS]))
 
 
-def first_load(bronze_zone: DataFrame, as_of: datetime | Column) -> DataFrame:
+def first_load(bronze_zone: DataFrame, as_of: datetime | Column | None = None) -> DataFrame:
     """The dimension's first load: one open version per bronze line.
 
     Names are cleaned, each line is fingerprinted, opened at ``as_of`` and

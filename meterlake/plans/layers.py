@@ -40,6 +40,7 @@ from meterlake.sources import sinks, tables
 from meterlake.sources.zones import latest_copy
 
 # Load time used by the runnable examples, so reruns give identical tables.
+# Jobs called without ``as_of`` stamp rows with the time of the run.
 AS_OF = datetime(2026, 12, 15, tzinfo=timezone.utc)
 PARTITIONS = ["year", "month"]
 
@@ -58,7 +59,7 @@ class Warehouse:
 # --- bronze ------------------------------------------------------------------
 
 
-def load_bronze_trips(raw: DataFrame, wh: Warehouse, as_of=AS_OF) -> DataFrame:
+def load_bronze_trips(raw: DataFrame, wh: Warehouse, as_of=None) -> DataFrame:
     """Replace ``bronze.trips`` with every raw trip row, typed and partitioned."""
     spark = raw.sparkSession
     rows = layers.bronze_trips(raw, as_of).hint("rebalance", *PARTITIONS)
@@ -66,7 +67,7 @@ def load_bronze_trips(raw: DataFrame, wh: Warehouse, as_of=AS_OF) -> DataFrame:
     return sinks.read_stored(spark, wh.path("bronze.trips"), BRONZE_TRIP_SCHEMA)
 
 
-def reload_bronze_month(raw: DataFrame, wh: Warehouse, folder: str, as_of=AS_OF) -> DataFrame:
+def reload_bronze_month(raw: DataFrame, wh: Warehouse, folder: str, as_of=None) -> DataFrame:
     """Rebuild one landing folder's partition of ``bronze.trips``; others stay as they are."""
     spark = raw.sparkSession
     rows = layers.bronze_trips(raw.where(folder_of(SOURCE_PATH) == folder), as_of)
@@ -76,7 +77,7 @@ def reload_bronze_month(raw: DataFrame, wh: Warehouse, folder: str, as_of=AS_OF)
     return sinks.read_stored(spark, wh.path("bronze.trips"), BRONZE_TRIP_SCHEMA)
 
 
-def load_bronze_zone(lookup: DataFrame, wh: Warehouse, as_of=AS_OF) -> DataFrame:
+def load_bronze_zone(lookup: DataFrame, wh: Warehouse, as_of=None) -> DataFrame:
     """Replace ``bronze.zone`` with the typed lines of the latest lookup copy."""
     spark = lookup.sparkSession
     rows = layers.bronze_zone(latest_copy(lookup), as_of)
@@ -126,7 +127,7 @@ def refresh_silver_trips(bronze: DataFrame, wh: Warehouse) -> DataFrame:
     return sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA)
 
 
-def first_load_silver_zone(bronze_zone: DataFrame, wh: Warehouse, as_of=AS_OF) -> DataFrame:
+def first_load_silver_zone(bronze_zone: DataFrame, wh: Warehouse, as_of=None) -> DataFrame:
     """Replace ``silver.zone`` with one open version per bronze line."""
     spark = bronze_zone.sparkSession
     rows = dimensions.first_load(bronze_zone, as_of)
@@ -218,25 +219,25 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def run_bronze_trips(spark: SparkSession, root: str) -> DataFrame:
     """Landed trip rows to ``bronze.trips``, partitioned by landing folder."""
-    return load_bronze_trips(tables.trip_records(spark, root), _warehouse(spark, "bronze-trips"))
+    return load_bronze_trips(tables.trip_records(spark, root), _warehouse(spark, "bronze-trips"), AS_OF)
 
 
 def run_bronze_zone(spark: SparkSession, root: str) -> DataFrame:
     """Latest lookup copy to ``bronze.zone``."""
-    return load_bronze_zone(tables.zone_lookup(spark, root), _warehouse(spark, "bronze-zone"))
+    return load_bronze_zone(tables.zone_lookup(spark, root), _warehouse(spark, "bronze-zone"), AS_OF)
 
 
 def run_silver_trips(spark: SparkSession, root: str) -> DataFrame:
     """Bronze trips fingerprinted and appended to ``silver.trips``."""
     wh = _warehouse(spark, "silver-trips")
-    bronze = load_bronze_trips(tables.trip_records(spark, root), wh)
+    bronze = load_bronze_trips(tables.trip_records(spark, root), wh, AS_OF)
     return append_silver_trips(bronze, wh)
 
 
 def run_silver_trips_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Rerun-safe silver load, run twice; the second run finds nothing to do."""
     wh = _warehouse(spark, "silver-incremental")
-    bronze = load_bronze_trips(tables.trip_records(spark, root), wh)
+    bronze = load_bronze_trips(tables.trip_records(spark, root), wh, AS_OF)
     refresh_silver_trips(bronze, wh)
     silver = refresh_silver_trips(bronze, wh)
     return silver.select("year", "month", "row_hash", "tpep_pickup_datetime", "PULocationID", "fare_amount")
@@ -245,8 +246,8 @@ def run_silver_trips_incremental(spark: SparkSession, root: str) -> DataFrame:
 def run_silver_zone(spark: SparkSession, root: str) -> DataFrame:
     """First load of the zone dimension from ``bronze.zone``."""
     wh = _warehouse(spark, "silver-zone")
-    bronze = load_bronze_zone(tables.zone_lookup(spark, root), wh)
-    return first_load_silver_zone(bronze, wh)
+    bronze = load_bronze_zone(tables.zone_lookup(spark, root), wh, AS_OF)
+    return first_load_silver_zone(bronze, wh, AS_OF)
 
 
 def run_zone_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -300,10 +301,10 @@ def run_reload_month(spark: SparkSession, root: str) -> DataFrame:
 def run_register_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register the four layer tables by name over their folders and count each."""
     wh = _warehouse(spark, "register-tables")
-    bronze = load_bronze_trips(tables.trip_records(spark, root), wh)
-    bronze_zone = load_bronze_zone(tables.zone_lookup(spark, root), wh)
+    bronze = load_bronze_trips(tables.trip_records(spark, root), wh, AS_OF)
+    bronze_zone = load_bronze_zone(tables.zone_lookup(spark, root), wh, AS_OF)
     append_silver_trips(bronze, wh)
-    first_load_silver_zone(bronze_zone, wh)
+    first_load_silver_zone(bronze_zone, wh, AS_OF)
     return registered_counts(spark, ["bronze.trips", "bronze.zone", "silver.trips", "silver.zone"])
 
 

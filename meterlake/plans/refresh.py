@@ -29,9 +29,14 @@ def full_refresh(
     landing_root: str,
     wh: Warehouse,
     n: int = ingestion_plan.BATCH,
-    as_of=layers.AS_OF,
+    as_of=None,
 ) -> DataFrame:
-    """Run every step and return (table_name, row_count) per layer table."""
+    """Run every step and return (table_name, row_count) per layer table.
+
+    ``as_of`` is the run's clock and load stamp (default: now); reruns that
+    must leave tables identical pass the same value.
+    """
+    as_of = ingestion_plan.run_clock(as_of)
     current = ingestion_plan.current_listing(spark, listing, landing_root)
     ingestion_plan.ingest_next_months(spark, current, catalog, publisher_root, landing_root, n, as_of=as_of).collect()
     bronze = layers.load_bronze_trips(raw_trips, wh, as_of)
