@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.operators import dimensions, layers, quality
 from meterlake.operators.joins import spread_if_narrow
