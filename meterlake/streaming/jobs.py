@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, StructType
@@ -23,7 +23,7 @@ from pyspark.sql.types import DecimalType, StructType
 from meterlake.functions.columns import month_key, nan_to_null
 from meterlake.operators import layers
 from meterlake.operators.joins import broadcast_checked
-from meterlake.operators.quality import ROW_IDENTITY, identity_keys
+from meterlake.operators.quality import ROW_IDENTITY
 from meterlake.schemas import SOURCE_PATH, TRIP_SCHEMA
 from meterlake.session import use_utc
 from meterlake.sources.landing import qualified_path
@@ -131,18 +131,26 @@ def finish_monthly_totals(latest: DataFrame) -> DataFrame:
     ).orderBy(F.col("year_month").desc())
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """32-byte SHA-256 of an exact text form of the columns.
+
+    The JSON form keeps NULL fields and writes -0.0, NaN and every value
+    exactly, so two rows share a digest only if they are exact repeats
+    (up to a SHA-256 collision).
+    """
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def dedup_stream(trips: DataFrame) -> DataFrame:
     """First sightings of each exact trip row (trip columns and source path).
 
     Seen rows are kept as state in the checkpoint, so repeats arriving in
-    later batches, or after a restart, are dropped as well.
+    later batches, or after a restart, are dropped as well.  The state holds
+    one 32-byte digest per distinct row instead of the row itself.
     """
-    keys = identity_keys(trips)
-    flagged = trips.select(*keys)
-    flag_cols = flagged.columns[len(ROW_IDENTITY):]
-    first = flagged.dropDuplicates(flagged.columns)
-    restored = {f[len("__negzero_"):]: F.when(F.col(f), F.lit(-0.0)).otherwise(F.col(f[len("__negzero_"):])) for f in flag_cols}
-    return first.withColumns(restored).drop(*flag_cols)
+    keyed = trips.select(*ROW_IDENTITY).withColumn("__digest", row_digest(ROW_IDENTITY))
+    return keyed.dropDuplicates(["__digest"]).drop("__digest")
 
 
 def start_append(df: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
