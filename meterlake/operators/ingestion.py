@@ -7,7 +7,7 @@ next batch.  Planning is a DataFrame query, and only the at most ``n``
 chosen month keys reach the driver; executors move the data.
 
 Landing a month writes the copy into a hidden staging folder and then
-renames the finished file into place, so a month becomes visible in the
+renames the finished copy into place, so a month becomes visible in the
 listing only once its copy is complete; a stopped run leaves it missing
 and the next run attempts it again.
 """
@@ -82,33 +82,47 @@ def available_months(catalog: DataFrame, as_of: datetime | Column) -> DataFrame:
 
 
 class Landing:
-    """A landing area on any Hadoop-compatible file system."""
+    """A landing area on any Hadoop-compatible file system.
+
+    A month is copied by Spark into a hidden staging folder and made visible
+    in one rename.  By default the copy is written in parallel and the whole
+    staged folder is renamed to ``trips/<month>/``, which is atomic on file
+    systems with atomic folder renames.  With ``one_file=True`` (for object
+    stores, where only single-object renames are atomic), or when the month
+    folder already exists, the copy is written as one file and that file is
+    renamed to the landing path.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, one_file: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.one_file = one_file
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def land(self, source: str, landing_path: str) -> None:
-        """Copy the Parquet data at ``source`` to ``landing_path`` under the root.
-
-        Rows are copied by Spark into one file in a hidden staging folder,
-        which is then renamed into place in one step.
-        """
-        staging = f"{self.root}/trips/_staging/{uuid.uuid4().hex}"
-        self.spark.read.parquet(source).coalesce(1).write.mode("errorifexists").parquet(staging)
-        parts = [s.getPath() for s in self._fs.listStatus(self._Path(staging)) if s.getPath().getName().endswith(".parquet")]
+        """Copy the Parquet data at ``source`` to ``landing_path`` under the root."""
+        staging = self._Path(f"{self.root}/trips/_staging/{uuid.uuid4().hex}")
+        target = self._Path(f"{self.root}/{landing_path}")
+        folder = target.getParent()
+        rows = self.spark.read.parquet(source)
+        if not self.one_file and not self._fs.exists(folder):
+            rows.write.mode("errorifexists").parquet(staging.toString())
+            self._fs.mkdirs(folder.getParent())
+            if not self._fs.rename(staging, folder):
+                raise RuntimeError(f"could not move {source} into {folder.toString()}")
+            return
+        rows.coalesce(1).write.mode("errorifexists").parquet(staging.toString())
+        parts = [s.getPath() for s in self._fs.listStatus(staging) if s.getPath().getName().endswith(".parquet")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one staged file for {source}, found {len(parts)}")
-        target = self._Path(f"{self.root}/{landing_path}")
-        self._fs.mkdirs(target.getParent())
+        self._fs.mkdirs(folder)
         if self._fs.exists(target):
             raise RuntimeError(f"{landing_path} already exists")
         if not self._fs.rename(parts[0], target):
             raise RuntimeError(f"could not move {source} into {landing_path}")
-        self._fs.delete(self._Path(staging), True)
+        self._fs.delete(staging, True)
 
 
 def land_months(

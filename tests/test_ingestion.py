@@ -110,10 +110,28 @@ def test_ingest_lands_attempts_and_reports_failures(spark, tmp_root):
     listing = _listing(spark, [m("2025-10"), m("2025-11"), m("2025-12")])
     out = ingestion_plan.ingest_next_months(spark, listing, catalog, publisher, landing, n=3, start="2025-06", as_of=AS_OF)
     assert [tuple(r) for r in out.collect()] == [("2025-06", "success"), ("2025-07", "failure"), ("2025-08", "success")]
-    landed = spark.read.parquet(os.path.join(landing, "trips", "2025-06", "tripdata.parquet"))
+    landed = spark.read.parquet(os.path.join(landing, "trips", "2025-06"))
     assert [tuple(r) for r in landed.collect()] == [(0, "2025-06")]
-    files = _values(list_files(spark, landing))
-    assert sorted(files) == ["trips/2025-06/tripdata.parquet", "trips/2025-08/tripdata.parquet"]
+    listing = list_files(spark, landing)
+    assert _values(ingestion.landed_months(listing)) == ["2025-06", "2025-08"]
+    assert all(not p.startswith("trips/_staging") for p in _values(listing))
+
+
+def test_single_file_landing_into_an_existing_folder(spark, tmp_root):
+    publisher, landing = os.path.join(tmp_root, "pub"), os.path.join(tmp_root, "landing")
+    _publisher(spark, publisher, ["2025-06"])
+    # A leftover partial upload already sits in the month folder.
+    os.makedirs(os.path.join(landing, "trips", "2025-06"))
+    open(os.path.join(landing, "trips", "2025-06", "tripdata.parquet.tmp"), "w").close()
+    for one_file in (False, True):
+        target = os.path.join(landing, f"run{int(one_file)}")
+        os.makedirs(os.path.join(target, "trips", "2025-06"))
+        ingestion.Landing(spark, target, one_file=one_file).land(
+            os.path.join(publisher, "publisher", "trip-data", "tripdata_2025-06.parquet"), "trips/2025-06/tripdata.parquet"
+        )
+        assert [tuple(r) for r in spark.read.parquet(os.path.join(target, "trips", "2025-06", "tripdata.parquet")).collect()] == [
+            (0, "2025-06")
+        ]
 
 
 def test_nothing_missing_gives_empty_run(spark, tmp_root):
