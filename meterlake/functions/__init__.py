@@ -9,11 +9,13 @@ from meterlake.functions.columns import (
     exact_sum,
     folder_of,
     format_amount,
+    money_units,
     month_key,
     na_to_null,
     nan_to_null,
     parse_location_id,
     row_fingerprint,
+    units_total,
 )
 
 __all__ = [
@@ -21,9 +23,11 @@ __all__ = [
     "exact_sum",
     "folder_of",
     "format_amount",
+    "money_units",
     "month_key",
     "na_to_null",
     "nan_to_null",
     "parse_location_id",
     "row_fingerprint",
+    "units_total",
 ]

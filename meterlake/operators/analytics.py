@@ -6,7 +6,7 @@ those partials meet the zone dimension.  The partials are bounded by the
 number of zone ids times months, whatever the number of trips, and a hot
 zone collapses into one partial row per task before the shuffle.
 
-Money sums skip NULL and NaN and are exact decimal sums returned as the
+Money sums skip NULL and NaN, are summed exactly in whole cents and returned as the
 nearest double (see ``meterlake.functions.exact_sum``).
 """
 
@@ -14,22 +14,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 from pyspark.sql.window import Window
 
-from meterlake.functions.columns import exact_sum, folder_of, month_key, nan_to_null
+from meterlake.functions.columns import exact_sum, folder_of, money_units, month_key, units_total
 from meterlake.operators.joins import broadcast_checked
 from meterlake.schemas import MONEY_COLUMNS, SOURCE_PATH
 
-MONEY = DecimalType(18, 2)
 
-
-def _dec_sum(c: str):
-    return F.sum(nan_to_null(c).cast(MONEY))
+def _cents_sum(c: str):
+    """Partial sum of a money column in whole cents."""
+    return F.sum(money_units(c))
 
 
 def _money(c):
-    return F.coalesce(c, F.lit(0)).cast("double")
+    """A sum of cents as currency."""
+    return units_total(c)
 
 
 def _count():
@@ -44,7 +43,7 @@ def _zone_attr(current: DataFrame, attrs: dict[str, str], key_alias: str) -> Dat
 
 def od_borough_matrix(trips: DataFrame, current: DataFrame) -> DataFrame:
     """Trips and fare per (pickup borough, dropoff borough), NULL a value on either side."""
-    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(_count().alias("n"), _dec_sum("fare_amount").alias("f"))
+    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(_count().alias("n"), _cents_sum("fare_amount").alias("f"))
     pu = _zone_attr(current, {"borough": "pu_borough"}, "__pu")
     do = _zone_attr(current, {"borough": "do_borough"}, "__do")
     joined = pairs.join(pu, pairs["PULocationID"] == pu["__pu"], "left").join(
@@ -56,14 +55,14 @@ def od_borough_matrix(trips: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def borough_month_partials(trips: DataFrame, current: DataFrame) -> DataFrame:
-    """Exact decimal partials per (pickup borough, pickup month)."""
+    """Exact partials in cents per (pickup borough, pickup month)."""
     partial = trips.groupBy("PULocationID", month_key("tpep_pickup_datetime").alias("month")).agg(
-        _count().alias("n"), _dec_sum("fare_amount").alias("f"), _dec_sum("trip_distance").alias("d")
+        _count().alias("n"), _cents_sum("fare_amount").alias("f"), _cents_sum("trip_distance").alias("d")
     )
     zones = _zone_attr(current, {"borough": "borough"}, "__id")
     joined = partial.join(zones, partial["PULocationID"] == zones["__id"], "left")
     return joined.groupBy("borough", "month").agg(
-        F.sum("n").alias("trips"), F.sum("f").alias("fare_dec"), F.sum("d").alias("distance_dec")
+        F.sum("n").alias("trips"), F.sum("f").alias("fare_cents"), F.sum("d").alias("distance_cents")
     )
 
 
@@ -71,24 +70,24 @@ def borough_month_totals(trips: DataFrame, current: DataFrame) -> DataFrame:
     """Trips, fare and distance per pickup borough and pickup month."""
     p = borough_month_partials(trips, current)
     return p.select(
-        "borough", "month", "trips", _money(F.col("fare_dec")).alias("fare"), _money(F.col("distance_dec")).alias("distance")
+        "borough", "month", "trips", _money(F.col("fare_cents")).alias("fare"), _money(F.col("distance_cents")).alias("distance")
     )
 
 
 def running_fare_by_borough(trips: DataFrame, current: DataFrame) -> DataFrame:
     """Each (borough, month) fare and the borough's cumulative fare up to that month.
 
-    The running sum adds exact decimal monthly sums, so it does not depend
+    The running sum adds exact monthly sums in cents, so it does not depend
     on the order floating-point additions happen in.  The window is
     partitioned by borough over the small monthly table.
     """
-    p = borough_month_partials(trips, current).withColumn("fare_dec", F.coalesce("fare_dec", F.lit(0).cast(MONEY)))
+    p = borough_month_partials(trips, current).withColumn("fare_cents", F.coalesce("fare_cents", F.lit(0)))
     w = Window.partitionBy("borough").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return p.select(
         "borough",
         "month",
-        F.col("fare_dec").cast("double").alias("fare"),
-        F.sum("fare_dec").over(w).cast("double").alias("running_fare"),
+        _money(F.col("fare_cents")).alias("fare"),
+        _money(F.sum("fare_cents").over(w)).alias("running_fare"),
     )
 
 
@@ -156,13 +155,13 @@ def tip_rate_by_borough(trips: DataFrame, current: DataFrame) -> DataFrame:
     """Card trips with a positive fare: count and tip/fare ratio per pickup borough."""
     card = trips.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0) & ~F.isnan("fare_amount"))
     partial = card.groupBy("PULocationID").agg(
-        _count().alias("n"), _dec_sum("tip_amount").alias("t"), _dec_sum("fare_amount").alias("f")
+        _count().alias("n"), _cents_sum("tip_amount").alias("t"), _cents_sum("fare_amount").alias("f")
     )
     zones = _zone_attr(current, {"borough": "borough"}, "__id")
     joined = partial.join(zones, partial["PULocationID"] == zones["__id"], "left")
     agg = joined.groupBy("borough").agg(F.sum("n").alias("trips"), F.sum("t").alias("t"), F.sum("f").alias("f"))
     return agg.select(
-        "borough", "trips", (_money(F.col("t")) / F.col("f").cast("double")).alias("tip_rate")
+        "borough", "trips", (_money(F.col("t")) / _money(F.col("f"))).alias("tip_rate")
     )
 
 
@@ -184,7 +183,7 @@ def zone_rollup_totals(trips: DataFrame, current: DataFrame) -> DataFrame:
     ``level`` tells the three levels apart, so a NULL borough or zone from
     orphans stays distinct from a subtotal row.
     """
-    partial = trips.groupBy("PULocationID").agg(_count().alias("n"), _dec_sum("fare_amount").alias("f"))
+    partial = trips.groupBy("PULocationID").agg(_count().alias("n"), _cents_sum("fare_amount").alias("f"))
     zones = _zone_attr(current, {"borough": "borough", "zone": "zone"}, "__id")
     joined = partial.join(zones, partial["PULocationID"] == zones["__id"], "left")
     rolled = joined.rollup("borough", "zone").agg(

@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
-from meterlake.functions.columns import month_key, nan_to_null
+from meterlake.functions.columns import money_units, month_key, nan_to_null, units_total
 from meterlake.operators import layers
 from meterlake.operators.joins import broadcast_checked
 from meterlake.operators.quality import ROW_IDENTITY
@@ -28,8 +28,6 @@ from meterlake.schemas import SOURCE_PATH, TRIP_SCHEMA
 from meterlake.session import use_utc
 from meterlake.sources.landing import qualified_path
 
-MONEY = DecimalType(18, 2)
-
 
 def trip_file_stream(
     spark: SparkSession,
@@ -114,8 +112,8 @@ def monthly_totals_stream(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         joined.where(F.col("tpep_pickup_datetime").isNotNull())
         .groupBy(month_key("tpep_pickup_datetime").alias("year_month"))
         .agg(
-            F.sum(nan_to_null("fare_amount").cast(MONEY)).alias("fare_dec"),
-            F.sum(nan_to_null("trip_distance").cast(MONEY)).alias("dist_dec"),
+            F.sum(money_units("fare_amount")).alias("fare_cents"),
+            F.sum(money_units("trip_distance")).alias("dist_cents"),
             F.count(nan_to_null("fare_amount")).alias("Count_Records"),
         )
     )
@@ -125,8 +123,8 @@ def finish_monthly_totals(latest: DataFrame) -> DataFrame:
     """Report columns of the stored monthly state, newest month first."""
     return latest.select(
         "year_month",
-        F.coalesce("fare_dec", F.lit(0)).cast("double").alias("Total_Fare_Amount"),
-        F.coalesce("dist_dec", F.lit(0)).cast("double").alias("Total_Trip_Distance"),
+        units_total("fare_cents").alias("Total_Fare_Amount"),
+        units_total("dist_cents").alias("Total_Trip_Distance"),
         F.col("Count_Records").cast("long").alias("Count_Records"),
     ).orderBy(F.col("year_month").desc())
 
