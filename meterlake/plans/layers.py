@@ -96,28 +96,42 @@ def append_silver_trips(bronze: DataFrame, wh: Warehouse) -> DataFrame:
     return sinks.read_stored(spark, wh.path("silver.trips"), SILVER_TRIP_SCHEMA)
 
 
-def _partition_fingerprints(df: DataFrame) -> DataFrame:
-    """Row count and an order-free checksum of the hashed columns per partition."""
-    return df.groupBy(*PARTITIONS).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.sum(F.xxhash64(*SILVER_TRIP_HASHED).cast("decimal(38,0)")).alias("__sum"),
-    )
+def _partition_fingerprints(df: DataFrame, verify: str) -> DataFrame:
+    """Per (year, month): row count and a cheap or a full content fingerprint.
+
+    ``stamp`` uses the range of load stamps, one small column: a partition
+    reloaded in bronze carries a new stamp.  ``checksum`` adds an
+    order-free sum of a 64-bit hash over every hashed column, reading them all.
+    """
+    parts = [F.count(F.lit(1)).alias("__rows"), F.min("ingestion_date").alias("__lo"), F.max("ingestion_date").alias("__hi")]
+    if verify == "checksum":
+        parts.append(F.sum(F.xxhash64(*SILVER_TRIP_HASHED).cast("decimal(38,0)")).alias("__sum"))
+    elif verify != "stamp":
+        raise ValueError(f"unknown verify mode {verify!r}")
+    return df.groupBy(*PARTITIONS).agg(*parts)
 
 
-def refresh_silver_trips(bronze: DataFrame, wh: Warehouse) -> DataFrame:
+def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp") -> DataFrame:
     """Rerun-safe silver load: rewrite only partitions silver lacks or holds partially.
 
-    A partition is complete when its row count and checksum match bronze's.
-    Incomplete partitions (from a stopped run) are replaced whole through a
+    A partition is complete when its row count and load-stamp range (and,
+    with ``verify="checksum"``, a checksum of every hashed column) equal
+    bronze's.  Incomplete partitions, such as those a stopped run left, or
+    partitions bronze has reloaded since, are replaced whole through a
     dynamic partition overwrite, so after any sequence of runs silver holds
     each bronze row exactly as often as bronze does.
     """
     spark = bronze.sparkSession
     path = wh.path("silver.trips")
-    want = _partition_fingerprints(bronze)
+    want = _partition_fingerprints(bronze, verify)
     if sinks.path_exists(spark, path):
-        have = _partition_fingerprints(sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA))
-        stale = want.join(have, [*PARTITIONS, "__rows", "__sum"], "left_anti")
+        have = _partition_fingerprints(sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA), verify)
+        keys = [c for c in want.columns if c not in PARTITIONS]
+        same = F.lit(True)
+        for c in keys:
+            same = same & want[c].eqNullSafe(have[c])
+        cond = want["year"].eqNullSafe(have["year"]) & want["month"].eqNullSafe(have["month"]) & same
+        stale = want.join(have, cond, "left_anti")
     else:
         stale = want
     stale = stale.select(*PARTITIONS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import dimensions, layers
@@ -57,8 +58,9 @@ def test_bronze_keeps_every_row_and_takes_year_month_from_the_folder(spark):
     assert rows[0].fare_amount is None
 
 
-def test_silver_refresh_recovers_from_a_stopped_run(spark):
-    wh = jobs.Warehouse(os.path.join(spark.sparkContext.getCheckpointDir(), "silver-recovery"))
+@pytest.mark.parametrize("verify", ["stamp", "checksum"])
+def test_silver_refresh_recovers_from_a_stopped_run(spark, verify):
+    wh = jobs.Warehouse(os.path.join(spark.sparkContext.getCheckpointDir(), f"silver-recovery-{verify}"))
     bronze = jobs.load_bronze_trips(tables.trip_records(spark, data_dir("sf0.001")), wh)
     expected = sorted(map(tuple, layers.silver_trips(bronze).collect()))
     # A stopped run: one partition written only in part, another not at all.
@@ -66,14 +68,26 @@ def test_silver_refresh_recovers_from_a_stopped_run(spark):
     part = full.where("year = '2025' AND month = '07'").limit(5)
     rest = full.where("NOT (year = '2025' AND month IN ('07', '08'))")
     sinks.append_rows(rest.unionByName(part), wh.path("silver.trips"), ["year", "month"])
-    jobs.refresh_silver_trips(bronze, wh)
+    jobs.refresh_silver_trips(bronze, wh, verify)
     after = sinks.read_stored(spark, wh.path("silver.trips"), SILVER_TRIP_SCHEMA)
     assert sorted(map(tuple, after.collect())) == expected
     stamp = _mtimes(spark, wh.path("silver.trips"))
-    jobs.refresh_silver_trips(bronze, wh)
+    jobs.refresh_silver_trips(bronze, wh, verify)
     assert _mtimes(spark, wh.path("silver.trips")) == stamp
 
 
+def test_silver_refresh_follows_a_reloaded_bronze_month(spark):
+    wh = jobs.Warehouse(os.path.join(spark.sparkContext.getCheckpointDir(), "silver-follows-reload"))
+    raw = tables.trip_records(spark, data_dir("sf0.001"))
+    bronze = jobs.load_bronze_trips(raw, wh, dt.datetime(2026, 1, 1))
+    jobs.refresh_silver_trips(bronze, wh)
+    bronze = jobs.reload_bronze_month(raw, wh, "2025-11", dt.datetime(2026, 2, 1))
+    silver = jobs.refresh_silver_trips(bronze, wh)
+    stamps = {(r.year, r.month, r.ingestion_date) for r in silver.select("year", "month", "ingestion_date").distinct().collect()}
+    assert ("2025", "11", dt.datetime(2026, 2, 1)) in stamps and ("2025", "11", dt.datetime(2026, 1, 1)) not in stamps
+    assert silver.count() == raw.count()
+
+
 def _mtimes(spark, path):
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "modificationTime")
     return sorted(map(tuple, files.collect()))
