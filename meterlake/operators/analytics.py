@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterlake.functions.columns import exact_sum, folder_of, money_units, month_key, units_total
+from meterlake.operators.dimensions import attach_version_at
 from meterlake.operators.joins import broadcast_checked
 from meterlake.schemas import MONEY_COLUMNS, SOURCE_PATH
 
@@ -256,3 +257,19 @@ def code_dimensions(trips: DataFrame, codes: DataFrame, code_sets: list[str]) ->
     )
     both = listed.join(seen, ["code_set", "code"], "full_outer")
     return both.select("code_set", "code", "label", F.coalesce("in_trips", F.lit(False)).alias("in_trips"))
+
+
+def trips_by_zone_version(trips: DataFrame, keyed_dimension: DataFrame) -> DataFrame:
+    """Trips and fare per zone version that was valid at each trip's pickup.
+
+    Each trip is matched to its pickup zone's version by pickup time (a
+    broadcast point-in-time join, so trips are not shuffled for it), then
+    counted per version.  Trips with no valid version are left out.
+    ``keyed_dimension`` carries ``zone_sk``.
+    """
+    picked = trips.select("PULocationID", "tpep_pickup_datetime", "fare_amount")
+    joined = attach_version_at(picked, keyed_dimension, "PULocationID", "tpep_pickup_datetime", ["zone_sk", "zone"])
+    matched = joined.where(F.col("start_date").isNotNull())
+    return matched.groupBy(F.col("PULocationID").alias("location_id"), "start_date", "zone_sk", "zone").agg(
+        _count().alias("trips"), exact_sum("fare_amount").alias("fare")
+    )

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import analytics, dimensions, reports, sketches
+from meterlake.operators.sequence import consecutive_ids
 from meterlake.plans import reports as reports_plan
 from meterlake.plans.sql import ZONE_DIM_CTE, folder_sql, money_sql, month_sql
 from meterlake.schemas import CODE_SETS, MONEY_COLUMNS
@@ -136,6 +137,12 @@ def run_trips_zone_as_of(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_zone_version_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and fare per zone version valid at pickup time, with its surrogate key."""
+    keyed = consecutive_ids(_dimension(spark, root), ["location_id", "start_date"], "zone_sk")
+    return analytics.trips_by_zone_version(_trips(spark, root), keyed)
+
+
 def run_gold_dim_datetime(spark: SparkSession, root: str) -> DataFrame:
     """One row per pickup hour with calendar attributes."""
     return analytics.datetime_dimension(_trips(spark, root))
@@ -321,3 +328,13 @@ SELECT a.year_month, a.Total_Fare_Amount, b.Total_Fare_Amount AS prev_total,
 FROM m a LEFT JOIN m b
   ON b.year_month = strftime(strptime(a.year_month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
 """
+
+ZONE_VERSION_TRIPS_SQL = f"""
+WITH {ZONE_DIM_CTE},
+keyed AS (SELECT *, row_number() OVER (ORDER BY location_id, start_date)::BIGINT AS zone_sk FROM zone_dim)
+SELECT v.location_id, v.start_date, v.zone_sk, v.zone, count(*)::BIGINT AS trips, {money_sql('t.fare_amount')} AS fare
+FROM trip_records t JOIN keyed v
+  ON t.PULocationID = v.location_id AND v.start_date <= t.tpep_pickup_datetime
+ AND (v.end_date IS NULL OR v.end_date > t.tpep_pickup_datetime)
+GROUP BY 1, 2, 3, 4
+"""
