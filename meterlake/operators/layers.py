@@ -100,3 +100,61 @@ def null_violations(trips: DataFrame, fields: list[str] = TRIP_NOT_NULL) -> Data
     for f in fields:
         any_null = any_null | F.col(f).isNull()
     return trips.where(any_null).withColumn("violated", names)
+
+
+PARTITIONS = ["year", "month"]
+
+
+def partition_fingerprints(df: DataFrame, verify: str = "stamp") -> DataFrame:
+    """Per (year, month) partition: row count and a content fingerprint.
+
+    ``stamp`` takes the range of load stamps (one small column; a partition
+    reloaded in bronze carries a new stamp).  ``checksum`` adds an
+    order-free sum of a 64-bit hash over every fingerprinted column.
+    """
+    parts = [
+        F.count(F.lit(1)).alias("__rows"),
+        F.min("ingestion_date").alias("__lo"),
+        F.max("ingestion_date").alias("__hi"),
+    ]
+    if verify == "checksum":
+        parts.append(F.sum(F.xxhash64(*SILVER_TRIP_HASHED).cast("decimal(38,0)")).alias("__sum"))
+    elif verify != "stamp":
+        raise ValueError(f"unknown verify mode {verify!r}")
+    return df.groupBy(*PARTITIONS).agg(*parts)
+
+
+def audit_partitions(bronze: DataFrame, silver: DataFrame, verify: str = "stamp") -> DataFrame:
+    """Compare silver with bronze partition by partition.
+
+    Returns year, month, bronze_rows, silver_rows and status: ``complete``
+    (same rows and fingerprint), ``missing`` (not in silver), ``partial``
+    (fewer rows, as a stopped load leaves), ``excess`` (more rows, as a
+    repeated append leaves), ``stale`` (same count, other content) or
+    ``orphan`` (in silver only).
+    """
+    want = partition_fingerprints(bronze, verify)
+    have = partition_fingerprints(silver, verify)
+    keys = [c for c in want.columns if c not in PARTITIONS]
+    b = want.select(*PARTITIONS, *[F.col(c).alias("b" + c) for c in keys])
+    s = have.select(*[F.col(c).alias("s_" + c) for c in PARTITIONS], *[F.col(c).alias("s" + c) for c in keys])
+    cond = b["year"].eqNullSafe(s["s_year"]) & b["month"].eqNullSafe(s["s_month"])
+    both = b.join(s, cond, "full_outer")
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col("b" + c).eqNullSafe(F.col("s" + c))
+    status = (
+        F.when(F.col("s__rows").isNull(), "missing")
+        .when(F.col("b__rows").isNull(), "orphan")
+        .when(same, "complete")
+        .when(F.col("s__rows") < F.col("b__rows"), "partial")
+        .when(F.col("s__rows") > F.col("b__rows"), "excess")
+        .otherwise("stale")
+    )
+    return both.select(
+        F.coalesce("year", "s_year").alias("year"),
+        F.coalesce("month", "s_month").alias("month"),
+        F.coalesce("b__rows", F.lit(0)).alias("bronze_rows"),
+        F.coalesce("s__rows", F.lit(0)).alias("silver_rows"),
+        status.alias("status"),
+    )

@@ -96,21 +96,6 @@ def append_silver_trips(bronze: DataFrame, wh: Warehouse) -> DataFrame:
     return sinks.read_stored(spark, wh.path("silver.trips"), SILVER_TRIP_SCHEMA)
 
 
-def _partition_fingerprints(df: DataFrame, verify: str) -> DataFrame:
-    """Per (year, month): row count and a cheap or a full content fingerprint.
-
-    ``stamp`` uses the range of load stamps, one small column: a partition
-    reloaded in bronze carries a new stamp.  ``checksum`` adds an
-    order-free sum of a 64-bit hash over every hashed column, reading them all.
-    """
-    parts = [F.count(F.lit(1)).alias("__rows"), F.min("ingestion_date").alias("__lo"), F.max("ingestion_date").alias("__hi")]
-    if verify == "checksum":
-        parts.append(F.sum(F.xxhash64(*SILVER_TRIP_HASHED).cast("decimal(38,0)")).alias("__sum"))
-    elif verify != "stamp":
-        raise ValueError(f"unknown verify mode {verify!r}")
-    return df.groupBy(*PARTITIONS).agg(*parts)
-
-
 def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp") -> DataFrame:
     """Rerun-safe silver load: rewrite only partitions silver lacks or holds partially.
 
@@ -123,9 +108,9 @@ def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp"
     """
     spark = bronze.sparkSession
     path = wh.path("silver.trips")
-    want = _partition_fingerprints(bronze, verify)
+    want = layers.partition_fingerprints(bronze, verify)
     if sinks.path_exists(spark, path):
-        have = _partition_fingerprints(sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA), verify)
+        have = layers.partition_fingerprints(sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA), verify)
         keys = [c for c in want.columns if c not in PARTITIONS]
         same = F.lit(True)
         for c in keys:
@@ -312,6 +297,14 @@ def run_reload_month(spark: SparkSession, root: str) -> DataFrame:
     return out.select("year", "month", "ingestion_date", "tpep_pickup_datetime", "PULocationID", "fare_amount")
 
 
+def run_silver_partition_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of a silver table loaded once from bronze, partition by partition."""
+    wh = _warehouse(spark, "silver-audit")
+    bronze = load_bronze_trips(tables.trip_records(spark, root), wh, AS_OF)
+    silver = append_silver_trips(bronze, wh)
+    return layers.audit_partitions(bronze, silver)
+
+
 def run_register_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register the four layer tables by name over their folders and count each."""
     wh = _warehouse(spark, "register-tables")
@@ -397,6 +390,11 @@ SELECT year, month,
 FROM ({_BRONZE})
 """
 
+SILVER_PARTITION_AUDIT_SQL = f"""
+SELECT year, month, count(*)::BIGINT AS bronze_rows, count(*)::BIGINT AS silver_rows, 'complete' AS status
+FROM ({_BRONZE}) GROUP BY year, month
+"""
+
 REGISTER_TABLES_SQL = f"""
 SELECT 'bronze.trips' AS table_name, count(*)::BIGINT AS row_count FROM trip_records
 UNION ALL SELECT 'bronze.zone', count(*) FROM ({_LATEST})

@@ -136,3 +136,27 @@ def test_later_writes_are_visible_through_the_name_after_a_refresh(spark, tmp_ro
     assert spark.sql("SELECT count(*) FROM testdb.kv2").first()[0] == 2
     sinks.register_table(spark, "testdb.kv2", path, _kv(spark, []).schema, ["year", "month"])
     assert spark.sql("SELECT count(*) FROM testdb.kv2").first()[0] == 2
+
+
+def test_partition_audit_statuses(spark):
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    cols = "year string, month string, ingestion_date timestamp"
+    bronze = spark.createDataFrame(
+        [("2025", "06", t1), ("2025", "06", t1), ("2025", "07", t1), ("2025", "08", t1), ("2025", "09", t1), ("2025", "10", t2)],
+        cols,
+    )
+    silver = spark.createDataFrame(
+        [("2025", "06", t1), ("2025", "06", t1), ("2025", "08", t1), ("2025", "08", t1), ("2025", "10", t1), ("2024", "01", t1)],
+        cols,
+    )
+    got = {(r.year, r.month): (r.bronze_rows, r.silver_rows, r.status) for r in layers.audit_partitions(bronze, silver).collect()}
+    assert got == {
+        ("2025", "06"): (2, 2, "complete"),
+        ("2025", "07"): (1, 0, "missing"),
+        ("2025", "08"): (1, 2, "excess"),
+        ("2025", "09"): (1, 0, "missing"),
+        ("2025", "10"): (1, 1, "stale"),
+        ("2024", "01"): (0, 1, "orphan"),
+    }
+    partial = layers.audit_partitions(bronze, silver.where("month = '06'").limit(1))
+    assert {r.status for r in partial.where("month = '06'").collect()} == {"partial"}
