@@ -127,9 +127,13 @@ def exact_medians(
         if open_.isEmpty():
             break
         done = targets.where((F.col("rows") <= max_band) | (F.col("lo") >= F.col("hi")))
-        width = (F.col("hi") - F.col("lo") + 1).cast("double")
+        width = F.col("hi").cast("double") - F.col("lo").cast("double") + 1
         inside = in_range(open_)
-        bucket = F.least(F.floor((F.col("__v") - F.col("lo")) * buckets / width), F.lit(buckets - 1)).cast("long")
+        # Doubles cannot overflow here; the new range is taken from the actual
+        # smallest and largest value in the chosen bucket, so rounding only
+        # moves bucket edges, never loses a row.
+        offset = F.col("__v").cast("double") - F.col("lo").cast("double")
+        bucket = F.least(F.floor(offset * buckets / width), F.lit(buckets - 1)).cast("long")
         hist = inside.groupBy("__g", "__k", "below", bucket.alias("__b")).agg(
             F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmin"), F.max("__v").alias("bmax")
         )

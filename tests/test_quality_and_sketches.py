@@ -133,3 +133,11 @@ def test_exact_medians_keep_a_null_group(spark):
     df = spark.createDataFrame([(None, 1), (None, 4), ("x", 2)], "g string, v long")
     got = {r.g: r.median for r in sketches.exact_medians(df, "g", "v", buckets=2, max_band=1).collect()}
     assert got == {None: 2.5, "x": 2.0}
+
+
+def test_exact_medians_on_extreme_values(spark):
+    big = 2**62
+    rows = [("w", v) for v in (-big, -5, 0, 3, big, big - 1, 17)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = sketches.exact_medians(df, "g", "v", buckets=8, max_band=2).collect()
+    assert [(r.g, r.median) for r in got] == [("w", 3.0)]
