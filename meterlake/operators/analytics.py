@@ -162,7 +162,7 @@ def tip_rate_by_borough(trips: DataFrame, current: DataFrame) -> DataFrame:
     joined = partial.join(zones, partial["PULocationID"] == zones["__id"], "left")
     agg = joined.groupBy("borough").agg(F.sum("n").alias("trips"), F.sum("t").alias("t"), F.sum("f").alias("f"))
     return agg.select(
-        "borough", "trips", (_money(F.col("t")) / _money(F.col("f"))).alias("tip_rate")
+        "borough", "trips", F.when(F.col("f") != 0, _money(F.col("t")) / _money(F.col("f"))).alias("tip_rate")
     )
 
 
