@@ -273,3 +273,32 @@ def trips_by_zone_version(trips: DataFrame, keyed_dimension: DataFrame) -> DataF
     return matched.groupBy(F.col("PULocationID").alias("location_id"), "start_date", "zone_sk", "zone").agg(
         _count().alias("trips"), exact_sum("fare_amount").alias("fare")
     )
+
+
+def zone_fare_anomalies(trips: DataFrame, lookback: int = 3, factor: float = 2.0) -> DataFrame:
+    """Zone-months whose fare total departs from the zone's recent months.
+
+    The baseline is the mean fare total of the zone's months among the
+    ``lookback`` calendar months before (months without trips do not
+    count).  A month is reported when fare / baseline is at least
+    ``factor`` or at most 1 / ``factor``.  Runs on exact per-(zone, month)
+    sums in cents; the window covers one zone's months, never its trips.
+    """
+    partial = trips.groupBy("PULocationID", month_key("tpep_pickup_datetime").alias("month")).agg(
+        _cents_sum("fare_amount").alias("__cents")
+    ).where(F.col("month").isNotNull())
+    index = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    w = Window.partitionBy("PULocationID").orderBy("__m").rangeBetween(-lookback, -1)
+    indexed = partial.withColumn("__cents", F.coalesce("__cents", F.lit(0))).withColumn("__m", index)
+    with_base = indexed.select(
+        "PULocationID",
+        "month",
+        _money(F.col("__cents")).alias("fare"),
+        F.sum("__cents").over(w).alias("__base_cents"),
+        F.count(F.lit(1)).over(w).alias("__base_months"),
+    ).where(F.col("__base_months") > 0)
+    baseline = _money(F.col("__base_cents")) / F.col("__base_months")
+    scored = with_base.select(
+        "PULocationID", "month", "fare", baseline.alias("baseline"), F.col("__base_months").alias("baseline_months")
+    ).withColumn("ratio", F.when(F.col("baseline") != 0, F.col("fare") / F.col("baseline")))
+    return scored.where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))

@@ -143,6 +143,11 @@ def run_zone_version_trips(spark: SparkSession, root: str) -> DataFrame:
     return analytics.trips_by_zone_version(_trips(spark, root), keyed)
 
 
+def run_zone_fare_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Zone-months whose fare total is at least twice, or at most half, the zone's recent mean."""
+    return analytics.zone_fare_anomalies(_trips(spark, root))
+
+
 def run_gold_dim_datetime(spark: SparkSession, root: str) -> DataFrame:
     """One row per pickup hour with calendar attributes."""
     return analytics.datetime_dimension(_trips(spark, root))
@@ -338,3 +343,25 @@ FROM trip_records t JOIN keyed v
  AND (v.end_date IS NULL OR v.end_date > t.tpep_pickup_datetime)
 GROUP BY 1, 2, 3, 4
 """
+
+ZONE_FARE_ANOMALIES_SQL = f"""
+WITH p AS (
+    SELECT PULocationID, {_M} AS month,
+           coalesce(sum(round((CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END) * 100)::BIGINT), 0) AS cents
+    FROM trip_records GROUP BY 1, 2 HAVING month IS NOT NULL
+),
+i AS (SELECT *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m FROM p),
+w AS (
+    SELECT PULocationID, month, cents,
+           sum(cents) OVER (PARTITION BY PULocationID ORDER BY m RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) AS base_cents,
+           count(*) OVER (PARTITION BY PULocationID ORDER BY m RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) AS base_months
+    FROM i
+),
+s AS (
+    SELECT PULocationID, month, (cents::DECIMAL(38,0) / 100)::DOUBLE AS fare,
+           (base_cents::DECIMAL(38,0) / 100)::DOUBLE / base_months AS baseline, base_months AS baseline_months
+    FROM w WHERE base_months > 0
+)
+SELECT *, CASE WHEN baseline <> 0 THEN fare / baseline END AS ratio FROM s
+WHERE CASE WHEN baseline <> 0 THEN fare / baseline END >= 2.0 OR CASE WHEN baseline <> 0 THEN fare / baseline END <= 0.5
+"""
