@@ -302,3 +302,16 @@ def zone_fare_anomalies(trips: DataFrame, lookback: int = 3, factor: float = 2.0
         "PULocationID", "month", "fare", baseline.alias("baseline"), F.col("__base_months").alias("baseline_months")
     ).withColumn("ratio", F.when(F.col("baseline") != 0, F.col("fare") / F.col("baseline")))
     return scored.where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))
+
+
+def route_month_share(trips: DataFrame) -> DataFrame:
+    """Each route's trips and share of its pickup zone's trips, per pickup month.
+
+    Trips are first counted per (pickup, dropoff, month), combined map-side;
+    the share's window then runs over one pickup zone's routes in a month.
+    """
+    routes = trips.groupBy("PULocationID", "DOLocationID", month_key("tpep_pickup_datetime").alias("month")).agg(
+        _count().alias("trips")
+    )
+    zone_total = F.sum("trips").over(Window.partitionBy("PULocationID", "month"))
+    return routes.withColumn("share", F.col("trips") / zone_total)

@@ -148,6 +148,11 @@ def run_zone_fare_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return analytics.zone_fare_anomalies(_trips(spark, root))
 
 
+def run_route_month_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each route's share of its pickup zone's trips per month."""
+    return analytics.route_month_share(_trips(spark, root))
+
+
 def run_gold_dim_datetime(spark: SparkSession, root: str) -> DataFrame:
     """One row per pickup hour with calendar attributes."""
     return analytics.datetime_dimension(_trips(spark, root))
@@ -365,3 +370,8 @@ s AS (
 SELECT *, CASE WHEN baseline <> 0 THEN fare / baseline END AS ratio FROM s
 WHERE CASE WHEN baseline <> 0 THEN fare / baseline END >= 2.0 OR CASE WHEN baseline <> 0 THEN fare / baseline END <= 0.5
 """
+
+ROUTE_MONTH_SHARE_SQL = f"""
+WITH r AS (SELECT PULocationID, DOLocationID, {_M} AS month, count(*)::BIGINT AS trips FROM trip_records GROUP BY 1, 2, 3)
+SELECT *, trips::DOUBLE / sum(trips) OVER (PARTITION BY PULocationID, month) AS share FROM r
+"""
