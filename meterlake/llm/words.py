@@ -75,10 +75,14 @@ class Slice(NamedTuple):
         """Hash and word index of every run of ``width`` characters inside a word."""
         first = np.flatnonzero((self.data & 0xC0) != 0x80)  # not a UTF-8 continuation byte
         begin, stop = first[:-width], first[width:]
-        if len(first) >= width:  # the run that ends with the slice
+        if len(first) >= width > 0:  # the run that ends with the slice
             begin, stop = np.append(begin, first[-width]), np.append(stop, len(self.data))
-        word = np.searchsorted(self.start, begin, side="right") - 1
-        inside = (word >= 0) & (stop <= self.end[word]) if len(self.end) else np.zeros(len(begin), bool)
+        if not len(self.start):
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        starts = np.zeros(len(self.data), np.int32)
+        starts[self.start] = 1
+        word = (np.cumsum(starts, dtype=np.int32) - 1)[begin]
+        inside = (word >= 0) & (stop <= self.end[word])
         return self.stretches.hash(begin[inside], stop[inside]), word[inside]
 
 
