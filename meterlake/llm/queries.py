@@ -5,18 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import decontamination, embedding_quality, quality_rules, repeated_passages, simhash_dedup, toxicity
+from meterlake.llm import (
+    decontamination,
+    embedding_quality,
+    mixing,
+    quality_rules,
+    repeated_passages,
+    simhash_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
+from meterlake.session import new_run_folder
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule or template."""
+    return url_filter.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, by subword embeddings learned from the labels."""
     return embedding_quality.score_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
 
 
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, read the archives back and describe each record."""
+    archives = warc.write_archives(_table(spark, sf_dir, "pages"), new_run_folder(spark, "warc"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, by its source's target."""
+    return mixing.mix_sources(_table(spark, sf_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return decontamination.find_benchmark_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
