@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import (
     decontamination,
     embedding_quality,
     mixing,
+    personal_data,
     quality_rules,
     repeated_passages,
     simhash_dedup,
@@ -31,6 +32,19 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the kinds with a fixed form, and all spans."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
+    base = F.filter("found", lambda s: s["kind"] < personal_data.BASE_KINDS)
+    counts = [personal_data.count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS[: personal_data.BASE_KINDS]]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule or template."""
     return url_filter.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)

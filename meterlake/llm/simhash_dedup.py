@@ -54,16 +54,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every document."""
+    """``doc_id``, ``text_hash`` and signed 64-bit ``fingerprint`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (fingerprint(t.as_py(), shingle_words) for t in batch["text"])
             prints = np.fromiter(found, np.uint64, len(batch)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(prints)], ["doc_id", "text_hash", "fingerprint"])
 
-    narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return narrow.mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return narrow.mapInArrow(run, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _signed(value: int) -> int:
@@ -140,6 +140,18 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _bucket_links(held)
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The fingerprints with the smallest ``doc_id`` reachable from each as ``component_id``."""
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    variants = _variants(distinct.where("doc_id is not null"))
+    dealt = variants.repartition("block", "variant").sortWithinPartitions("block", "variant")
+    roots = components(dealt.mapInArrow(_links, "a bigint, b bigint"))
+    groups = distinct.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
+    groups = groups.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -149,24 +161,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     fingerprint, or null if it has no other document.  Rows that share a
     ``doc_id`` are judged one by one.  Only ``doc_id`` and ``text`` are read.
     """
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    variants = _variants(distinct.where("doc_id is not null"))
-    dealt = variants.repartition("block", "variant").sortWithinPartitions("block", "variant")
-    roots = components(dealt.mapInArrow(_links, "a bigint, b bigint"))
-    groups = distinct.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
-    groups = groups.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return _grouped(docs, shingle_words).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest ``doc_id`` stays.
+    """One document of each group of near duplicates, with all its columns: that with the smallest ``doc_id``.
 
-    Documents with a null ``doc_id`` that belong to no other document's group stay too.
+    Of rows that share this id, one text stays, once.  A document without an id
+    stays only if its group has none with one.
     """
-    found = near_duplicates(docs, shingle_words)
-    losers = found.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    gone = losers.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = _grouped(docs, shingle_words).groupBy("component_id", alone).agg(F.min(order).alias("kept"))
+    kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    same = docs["doc_id"].cast("bigint").eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
