@@ -59,9 +59,9 @@ def windows(numbers: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarr
     each = np.maximum(-(-(length - (WINDOW - STRIDE)) // STRIDE), 1)
     row = np.repeat(np.arange(count), each)
     step = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
-    at = step[:, None] * STRIDE + np.arange(WINDOW)
-    begin = (np.cumsum(length) - length)[row][:, None]
-    padded = np.append(numbers, 0)
+    at = (step[:, None] * STRIDE + np.arange(WINDOW)).astype(np.int32)
+    begin = (np.cumsum(length) - length).astype(np.int32)[row][:, None]
+    padded = np.append(numbers, 0).astype(np.int32)
     return padded[np.where(at < length[row][:, None], begin + at, len(numbers))], row
 
 

@@ -87,9 +87,8 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 5) -> Network
     place = np.zeros(len(batch), np.int64)
     for step in range(STEPS):
         if step and step % STEPS_A_ROUND == 0:
-            projected = network.project(network.features(vocabulary)[0])
-            parts = range(0, len(batch), WINDOWS_AT_ONCE)
-            logits = np.concatenate([network.forward(projected, batch[at : at + WINDOWS_AT_ONCE]) for at in parts])
+            parts = (_pick(vocabulary, batch[at : at + WINDOWS_AT_ONCE]) for at in range(0, len(batch), WINDOWS_AT_ONCE))
+            logits = np.concatenate([network.forward(network.project(network.features(words)[0]), part) for words, part in parts])
             place = _strongest(logits, row)
         if step % STEPS_A_ROUND == 0:
             sides = [np.flatnonzero(~toxic & (place < WORST_CLEAN)), np.flatnonzero(toxic & (place < WORST_TOXIC))]
