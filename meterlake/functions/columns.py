@@ -2,7 +2,7 @@
 
 Money and distance columns are doubles holding values with cents.  Summing
 doubles in parallel gives an order-dependent result, so report totals are
-summed as whole cents in 64-bit integers (exact for values with at most
+summed as whole hundredths of a cent in 64-bit integers (exact for values with at most
 ``scale`` decimals) and only the final total is turned back into the
 nearest double.
 Pandas-style reports skip NaN and give 0.0 for a group with nothing to sum;
@@ -32,8 +32,8 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def money_units(c: ColumnOrName, scale: int = 2) -> Column:
-    """A money value as a whole number of 10^-scale units (cents); NaN and NULL give NULL.
+def money_units(c: ColumnOrName, scale: int = 4) -> Column:
+    """A money value as a whole number of 10^-scale units; NaN and NULL give NULL.
 
     Exact for values with at most ``scale`` decimals, which a double holds
     within a tiny fraction of a unit; ``rint`` is plain arithmetic, unlike a
@@ -42,7 +42,7 @@ def money_units(c: ColumnOrName, scale: int = 2) -> Column:
     return F.rint(nan_to_null(c) * (10**scale)).cast("long")
 
 
-def units_total(total: ColumnOrName, scale: int = 2) -> Column:
+def units_total(total: ColumnOrName, scale: int = 4) -> Column:
     """A sum of units back in currency as the nearest double; NULL (nothing summed) is 0.0.
 
     The division is done in decimal, so the result is the correctly rounded
@@ -52,13 +52,13 @@ def units_total(total: ColumnOrName, scale: int = 2) -> Column:
     return (units / F.lit(10**scale).cast(DecimalType(scale + 1, 0))).cast("double")
 
 
-def exact_sum(c: ColumnOrName, scale: int = 2) -> Column:
+def exact_sum(c: ColumnOrName, scale: int = 4) -> Column:
     """Sum skipping NULL and NaN, exact in units of 10^-scale, as the nearest double.
 
-    Each value is taken in whole units (cents for money); the sum of an
+    Each value is taken in whole units; the sum of an
     empty or all-missing group is 0.0.  Sums are order-independent, so the
     result does not depend on partitioning.  A group whose total exceeds
-    9.2e16 currency units raises an overflow error (ANSI mode).
+    9.2e14 currency units raises an overflow error (ANSI mode).
     """
     return units_total(F.sum(money_units(c, scale)), scale)
 

@@ -62,11 +62,12 @@ def first_load(bronze_zone: DataFrame, as_of: datetime | Column | None = None) -
 def split_source(lines: DataFrame, copy_col: str = "snapshot_at") -> tuple[DataFrame, DataFrame]:
     """Split raw lookup lines into (accepted, rejected), per copy.
 
+    Empty names are read as NULL, as in the bronze zone table.
     ``accepted`` has one row per (copy, id): the cleaned names and hash,
     identical cleaned repeats counted once.  ``rejected`` lists the lines
     set aside: copy, file_line, the id as text and the reason.
     """
-    typed = lines.withColumn("__id", parse_location_id("LocationID"))
+    typed = lines.withColumn("__id", parse_location_id("LocationID")).withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ZONE_NAME_COLUMNS})
     hashed = with_zone_hash(clean_names(typed.withColumn("LocationID", F.col("__id"))))
     usable = hashed.where(F.col("__id").isNotNull())
     per_id = usable.groupBy(copy_col, "__id").agg(F.countDistinct("row_hash").alias("__hashes"))

@@ -14,6 +14,7 @@ and the next run attempts it again.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime
 
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meterlake.operators.joins import broadcast_checked
+from meterlake.session import use_utc
+
+logger = logging.getLogger(__name__)
 
 # Landing layout of one month's data file; the month is the first group.
 LANDED_FILE_PATTERN = r"^trips/(\d{4}-\d{2})/[^/]+\.parquet$"
@@ -48,6 +52,7 @@ def month_spine(spark: SparkSession, start: str, as_of: datetime | Column) -> Da
 
     Empty when ``start`` lies after ``as_of``'s month.
     """
+    use_utc(spark)
     end = F.trunc(as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp"), "month")
     first = F.to_date(F.lit(f"{start}-01"))
     months = F.when(first <= end, F.sequence(first, end, F.expr("interval 1 month")))
@@ -147,6 +152,6 @@ def land_months(
                 landing.land(f"{publisher_root.rstrip('/')}/{row['source_path']}", row["landing_path"])
                 status = "success"
             except Exception:
-                status = "failure"
+                logger.exception("could not land %s", row["month"])
         outcomes.append((row["month"], status))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)

@@ -60,16 +60,3 @@ def attach_current(
     )
     joined = trips.join(broadcast_checked(current), trips[key] == F.col("__dim_id"), "left")
     return joined.drop("__dim_id")
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the session's cores when a scan yields fewer splits.
-
-    A large input already arrives in many splits and is returned as it is;
-    a small file with one row group would otherwise run CPU-heavy per-row
-    work (fingerprints, model features) in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

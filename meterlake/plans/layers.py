@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import folder_of
 from meterlake.operators import dimensions, layers
-from meterlake.operators.joins import broadcast_checked, spread_if_narrow
+from meterlake.operators.joins import broadcast_checked
 from meterlake.operators.sequence import consecutive_ids
 from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql
 from meterlake.schemas import (
@@ -91,7 +91,7 @@ def load_bronze_zone(lookup: DataFrame, wh: Warehouse, as_of=None) -> DataFrame:
 def append_silver_trips(bronze: DataFrame, wh: Warehouse) -> DataFrame:
     """Append fingerprinted bronze rows to ``silver.trips`` (created on first write)."""
     spark = bronze.sparkSession
-    rows = layers.silver_trips(bronze).hint("rebalance", *PARTITIONS)
+    rows = layers.silver_trips(bronze)
     sinks.append_rows(rows, wh.path("silver.trips"), PARTITIONS, table="silver.trips")
     return sinks.read_stored(spark, wh.path("silver.trips"), SILVER_TRIP_SCHEMA)
 
@@ -111,6 +111,10 @@ def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp"
     want = layers.partition_fingerprints(bronze, verify)
     if sinks.path_exists(spark, path):
         have = layers.partition_fingerprints(sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA), verify)
+        if not have.join(want, [have[c].eqNullSafe(want[c]) for c in PARTITIONS], "left_anti").isEmpty():
+            # Bronze has dropped a partition: only replacing the table drops it here.
+            sinks.replace_table(layers.silver_trips(bronze), path, PARTITIONS, table="silver.trips")
+            return sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA)
         keys = [c for c in want.columns if c not in PARTITIONS]
         same = F.lit(True)
         for c in keys:
@@ -122,7 +126,8 @@ def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp"
     stale = stale.select(*PARTITIONS)
     if not stale.isEmpty():
         rows = layers.silver_trips(bronze.join(broadcast_checked(stale), PARTITIONS, "left_semi"))
-        sinks.overwrite_partitions(rows.hint("rebalance", *PARTITIONS), path, PARTITIONS, table="silver.trips")
+        sinks.overwrite_partitions(rows, path, PARTITIONS)
+    sinks.register_table(spark, "silver.trips", path, SILVER_TRIP_SCHEMA, PARTITIONS)
     return sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA)
 
 
@@ -185,6 +190,7 @@ def merge_zone_copies(lookup: DataFrame, wh: Warehouse) -> DataFrame:
         merged = dimensions.merge_copy(dim, source, at).select(*ZONE_DIM_COLUMNS)
         sinks.replace_table(merged.hint("rebalance"), path, table="silver.zone")
         dim = sinks.read_stored(spark, path, ZONE_DIM_SCHEMA)
+    sinks.register_table(spark, "silver.zone", sinks.committed_versions(spark, wh.path("silver.zone"))[-1], ZONE_DIM_SCHEMA)
     return dim
 
 
@@ -205,7 +211,7 @@ def build_gold_fact(silver: DataFrame, dimension: DataFrame, wh: Warehouse) -> D
     """Replace ``gold.fact_trips``: every silver trip with its pickup zone's current version."""
     spark = silver.sparkSession
     fact = layers.fact_trips(silver, with_surrogate_keys(dimension))
-    sinks.replace_table(fact.hint("rebalance", *PARTITIONS), wh.path("gold.fact_trips"), PARTITIONS, table="gold.fact_trips")
+    sinks.replace_table(fact, wh.path("gold.fact_trips"), PARTITIONS, table="gold.fact_trips")
     return sinks.read_stored(spark, wh.path("gold.fact_trips"), FACT_TRIP_SCHEMA)
 
 
@@ -275,7 +281,7 @@ def run_current_zones(spark: SparkSession, root: str) -> DataFrame:
 def run_gold_fact_trips(spark: SparkSession, root: str) -> DataFrame:
     """The trip fact: silver trips with their pickup zone's current version and key."""
     wh = _warehouse(spark, "gold-fact")
-    raw = spread_if_narrow(tables.trip_records(spark, root))
+    raw = tables.trip_records(spark, root)
     silver = layers.silver_trips(layers.bronze_trips(raw, AS_OF))
     accepted, _ = dimensions.split_source(tables.zone_lookup(spark, root))
     dim = dimensions.replay_dimension(accepted).checkpoint()

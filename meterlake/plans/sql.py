@@ -124,7 +124,7 @@ ZONE_DIM_CTE = f"""
 typed AS (
     SELECT snapshot_at, file_line, LocationID AS raw_id, {id_sql('LocationID')} AS id,
            {clean_sql('Borough')} AS b, {clean_sql('Zone')} AS z, {clean_sql('service_zone')} AS s
-    FROM zone_lookup
+    FROM (SELECT * REPLACE (nullif(Borough, '') AS Borough, nullif(Zone, '') AS Zone, nullif(service_zone, '') AS service_zone) FROM zone_lookup)
 ),
 hashed AS (
     SELECT *, sha256(concat_ws('||', CAST(id AS VARCHAR), b, z, s)) AS h FROM typed WHERE id IS NOT NULL

@@ -20,6 +20,7 @@ truncates, a folder it is reading from.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def replace_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), table: str | None = None
 ) -> None:
     """Create or fully replace the table stored at ``path``."""
-    _writer(df, "overwrite", partition_by).parquet(path)
+    _writer(df, "overwrite", partition_by).option("partitionOverwriteMode", "static").parquet(path)
     if table:
         register_table(df.sparkSession, table, path, df.schema, partition_by)
 
@@ -68,6 +69,29 @@ def append_rows(
         register_table(df.sparkSession, table, path, df.schema, partition_by)
 
 
+def add_files_once(df: DataFrame, path: str, partition_by: Sequence[str], name: str) -> None:
+    """Add the rows as files named after ``name``; files that a stopped write of the same name left are kept.
+
+    Repeating a write with the same rows and splits therefore completes it.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    _writer(df, "errorifexists", partition_by).parquet(staging)
+    fs, root = _fs(spark, staging)
+    prefix, files = fs.makeQualified(root).toString() + "/", fs.listFiles(root, True)
+    while files.hasNext():
+        staged = files.next().getPath()
+        folder, _, part = staged.toString().removeprefix(prefix).rpartition("/")
+        if part.startswith("part-"):
+            named = f"{name}-{part.split('-')[1]}.{part.split('.', 1)[1]}"
+            target = _fs(spark, "/".join(filter(None, [path.rstrip("/"), folder, named])))[1]
+            if not fs.exists(target):
+                fs.mkdirs(target.getParent())
+                if not fs.rename(staged, target):
+                    raise RuntimeError(f"could not add {target.toString()}")
+    fs.delete(root, True)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table back in ``schema``'s column order.
 

@@ -13,6 +13,7 @@ write proportional to what changed, not to the size of the result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterlake.functions.columns import money_units, month_key, nan_to_null, units_total
+from meterlake.functions.columns import folder_of, money_units, month_key, nan_to_null, units_total
 from meterlake.operators import layers
 from meterlake.operators.joins import broadcast_checked
 from meterlake.operators.quality import ROW_IDENTITY
 from meterlake.schemas import SOURCE_PATH, TRIP_SCHEMA
 from meterlake.session import use_utc
+from meterlake.sources import sinks
 from meterlake.sources.landing import qualified_path
 
 
@@ -58,14 +60,17 @@ def bronze_stream(trips: DataFrame) -> DataFrame:
 
 
 def start_bronze_append(bronze: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the stream to the bronze table, partitioned by year and month, exactly once."""
-    writer = (
-        bronze.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year", "month")
-        .outputMode("append")
-    )
+    """Append the stream to the bronze table, partitioned by year and month, exactly once.
+
+    Files are added beside those of batch loads, so one read of the folder finds
+    both.  A batch that is run again finds its files in place and adds nothing.
+    """
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.add_files_once(batch, table_path, ["year", "month"], f"stream-{stream}-{batch_id}")
+
+    writer = bronze.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -136,7 +141,8 @@ def row_digest(columns: Sequence[str]) -> Column:
     exactly, so two rows share a digest only if they are exact repeats
     (up to a SHA-256 collision).
     """
-    text = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    form = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]), form)
     return F.unhex(F.sha2(text, 256))
 
 
@@ -158,17 +164,26 @@ def start_append(df: DataFrame, table_path: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def hourly_pickups_stream(trips: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Pickups per zone per event-time hour; trips later than ``lateness`` are dropped.
+def hourly_pickups_stream(trips: DataFrame, lateness: str = "62 days") -> DataFrame:
+    """Pickups per zone and hour; trips later than ``lateness`` are dropped.
 
-    The watermark trails the latest pickup time seen by ``lateness``; hours
-    behind it are final, their state is released, and rows falling in them
-    are ignored.
+    The watermark trails the latest trip seen by ``lateness``.  As files hold a month
+    each, the default leaves room for a whole month's file and a month's delay.  A
+    pickup dated after its folder's month counts in its own hour, but moves the clock
+    no further than that month's end.  ``clock_hour`` is the hour by that clock;
+    ``finish_hourly_pickups`` sums over it.
     """
-    windowed = trips.withWatermark("tpep_pickup_datetime", lateness).groupBy(
-        F.window("tpep_pickup_datetime", "1 hour").alias("w"), "PULocationID"
-    )
-    counts = windowed.agg(F.count(F.lit(1)).alias("trips"))
-    return counts.select(
-        F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "PULocationID", "trips"
-    )
+    month_start = F.try_to_timestamp(F.concat(folder_of(SOURCE_PATH), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    month_end = month_start + F.expr("interval 1 month") - F.expr("interval 1 second")
+    timed = trips.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn("clock", F.least("tpep_pickup_datetime", month_end))
+    hour = F.date_trunc("hour", "tpep_pickup_datetime").alias("hour_start")
+    counts = timed.withWatermark("clock", lateness).groupBy(F.window("clock", "1 hour").alias("w"), hour, "PULocationID").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.select(F.col("w.start").alias("clock_hour"), "hour_start", (F.col("hour_start") + F.expr("interval 1 hour")).alias("hour_end"), "PULocationID", "trips")
+
+
+HOURLY_KEYS = ["clock_hour", "hour_start", "hour_end", "PULocationID"]
+
+
+def finish_hourly_pickups(latest: DataFrame) -> DataFrame:
+    """Trips per zone and hour of the stored counts."""
+    return latest.groupBy(HOURLY_KEYS[1:]).agg(F.sum("trips").alias("trips"))

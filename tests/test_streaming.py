@@ -61,6 +61,27 @@ def test_bronze_stream_appends_each_file_once_across_restarts(spark, tmp_root):
         ("2025", "07", 2),
         ("2026", "13", 3),
     ]
+    sinks.append_rows(got, out, ["year", "month"])  # a batch load into the same table
+    _land(spark, landing, "trips/2025-07/d.parquet", _rows(spark, [(june, 4, 8.0)]))
+    _run(jobs.start_bronze_append(build(), out, cp))
+    assert sinks.read_stored(spark, out, BRONZE_TRIP_SCHEMA).count() == 9
+
+
+def test_digest_tells_microseconds_apart(spark):
+    times = [(dt.datetime(2025, 6, 3, 10, 0, 0, micros),) for micros in (123001, 123002)]
+    digests = spark.createDataFrame(times, "t timestamp").select(jobs.row_digest(["t"]))
+    assert digests.distinct().count() == 2
+
+
+def test_a_date_after_the_files_month_does_not_make_later_trips_late(spark, tmp_root):
+    landing, out, cp = (os.path.join(tmp_root, x) for x in ("landing", "out", "cp"))
+    glob = os.path.join(landing, "trips", "*", "*.parquet")
+    june, july = dt.datetime(2025, 6, 3, 10), dt.datetime(2025, 7, 3, 10)
+    for rel, rows in (("trips/2025-06/a.parquet", [(june, 1, 1.0), (dt.datetime(2031, 1, 1), 1, 1.0)]), ("trips/2025-07/b.parquet", [(july, 1, 1.0), (june, 1, 1.0)])):
+        _land(spark, landing, rel, _rows(spark, rows))
+        _run(jobs.start_updates(jobs.hourly_pickups_stream(jobs.trip_file_stream(spark, glob, landing)), out, cp))
+    got = jobs.finish_hourly_pickups(jobs.read_latest(spark, out, jobs.HOURLY_KEYS)).collect()
+    assert sorted((r.hour_start.year, r.hour_start.month, r.trips) for r in got) == [(2025, 6, 2), (2025, 7, 1), (2031, 1, 1)]
 
 
 def _path_stream(spark, folder):
