@@ -17,6 +17,7 @@ from meterlake.operators.joins import broadcast_checked
 from meterlake.schemas import SOURCE_PATH, TRIP_COLUMNS
 
 ROW_IDENTITY = TRIP_COLUMNS + [SOURCE_PATH]
+ENDS = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
 
 
 def identity_keys(df: DataFrame, columns: list[str] = ROW_IDENTITY) -> list:
@@ -87,9 +88,8 @@ def unmatched_ids_by_role(trips: DataFrame, current: DataFrame) -> DataFrame:
     Trips are first counted per id and role; only those counts meet the
     dimension.
     """
-    pickups = trips.groupBy(F.col("PULocationID").alias("location_id")).agg(F.count(F.lit(1)).alias("trips"))
-    dropoffs = trips.groupBy(F.col("DOLocationID").alias("location_id")).agg(F.count(F.lit(1)).alias("trips"))
-    roles = pickups.withColumn("role", F.lit("pickup")).unionByName(dropoffs.withColumn("role", F.lit("dropoff")))
+    both = F.array(*(F.struct(F.lit(role).alias("role"), F.col(c).alias("location_id")) for role, c in ENDS.items()))
+    roles = trips.select(F.inline(both)).groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
     ids = broadcast_checked(current.select(F.col("location_id").alias("__id")).distinct())
     unmatched = roles.join(ids, roles["location_id"] == ids["__id"], "left_anti")
     return unmatched.select("role", "location_id", "trips")

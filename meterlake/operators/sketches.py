@@ -51,9 +51,10 @@ def heavy_hitter_routes(trips: DataFrame, k: int = 20, min_share: float = 0.0075
     one map-side-combined aggregation and the counts are exact.  Routes
     below ``min_share`` of all trips are left out; at most ``k`` are kept.
     """
-    routes = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = trips.select(F.count(F.lit(1))).scalar()
-    heavy = routes.where(F.col("est_trips") >= F.lit(total) * min_share)
+    shared_root(trips.sparkSession)
+    routes = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("est_trips")).checkpoint()
+    total = routes.agg(F.sum("est_trips")).first()[0] or 0
+    heavy = routes.where(F.col("est_trips") >= total * min_share)
     return heavy.orderBy(F.col("est_trips").desc(), "PULocationID", "DOLocationID").limit(k)
 
 

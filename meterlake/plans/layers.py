@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import folder_of
 from meterlake.operators import dimensions, layers
+from meterlake.operators.ingestion import LANDED_FILE_PATTERN
 from meterlake.operators.joins import broadcast_checked
 from meterlake.operators.sequence import consecutive_ids
 from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql
@@ -37,6 +38,8 @@ from meterlake.schemas import (
 )
 from meterlake.session import new_run_folder
 from meterlake.sources import sinks, tables
+from meterlake.sources.landing import list_files
+from meterlake.sources.trips import read_trip_files
 from meterlake.sources.zones import latest_copy
 
 # Load time used by the runnable examples, so reruns give identical tables.
@@ -77,6 +80,29 @@ def reload_bronze_month(raw: DataFrame, wh: Warehouse, folder: str, as_of=None)
     return sinks.read_stored(spark, wh.path("bronze.trips"), BRONZE_TRIP_SCHEMA)
 
 
+def load_landed_months(spark: SparkSession, landing_root: str, wh: Warehouse, as_of=None) -> DataFrame:
+    """Bring ``bronze.trips`` up to date with the landing area.
+
+    Loads each landed month that bronze lacks, or whose newest file was written
+    after the month was last loaded; all others keep their files and stamps.
+    Both times come from the file listings, so no run's clock matters.
+    """
+    path = wh.path("bronze.trips")
+    stored = F.concat_ws("-", *(F.regexp_extract("path", f"(?:^|/){c}=([^/]+)/", 1) for c in PARTITIONS))
+    loaded = list_files(spark, path).groupBy(stored.alias("month")).agg(F.min("modified_at").alias("loaded_at"))
+    month = F.regexp_extract("path", LANDED_FILE_PATTERN, 1)
+    landed = list_files(spark, landing_root).where(month != "").groupBy(month.alias("month")).agg(F.max("modified_at").alias("landed_at"))
+    due = landed.join(loaded, "month", "left").where("loaded_at is null or landed_at > loaded_at")
+    folders = [f"{landing_root.rstrip('/')}/trips/{r['month']}" for r in due.orderBy("month").collect()]  # one row per month
+    if folders:
+        rows = layers.bronze_trips(read_trip_files(spark, folders), as_of)
+        sinks.overwrite_partitions(rows.hint("rebalance", *PARTITIONS), path, PARTITIONS)
+    elif not sinks.path_exists(spark, path):
+        sinks.replace_table(spark.createDataFrame([], BRONZE_TRIP_SCHEMA), path, PARTITIONS)
+    sinks.register_table(spark, "bronze.trips", path, BRONZE_TRIP_SCHEMA, PARTITIONS)
+    return sinks.read_stored(spark, path, BRONZE_TRIP_SCHEMA)
+
+
 def load_bronze_zone(lookup: DataFrame, wh: Warehouse, as_of=None) -> DataFrame:
     """Replace ``bronze.zone`` with the typed lines of the latest lookup copy."""
     spark = lookup.sparkSession

@@ -44,13 +44,11 @@ def run_trip_row_hash(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_trips_null_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Trip rows violating the declared non-null fields, quarantined apart from bronze."""
-    rows = layers.null_violations(tables.trip_records(spark, root)).select(
-        SOURCE_PATH, "tpep_pickup_datetime", "violated"
-    )
+    """Trip rows violating the declared non-null fields, quarantined whole and apart from bronze."""
+    rows = layers.null_violations(tables.trip_records(spark, root))
     path = Warehouse(new_run_folder(spark, "null-violations")).path("quarantine.trip_null_violations")
     sinks.replace_table(rows.hint("rebalance"), path, table="quarantine.trip_null_violations")
-    return spark.read.schema(rows.schema).parquet(path)
+    return sinks.read_stored(spark, path, rows.schema).select(SOURCE_PATH, "tpep_pickup_datetime", "violated")
 
 
 def run_late_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """One scheduled run of the whole lakehouse.
 
+``scheduled_refresh`` works from the landing area and the stored tables alone, so
+each run can be a process of its own.  ``full_refresh`` takes the trip rows from
+its caller instead and rebuilds bronze from them.
+
 Steps, in order, each stopping the run if it raises: ingest missing months,
 rebuild bronze trips, load bronze zone, add the silver partitions that are
 missing or incomplete, merge every zone lookup copy into the dimension, and
@@ -11,10 +15,13 @@ complete, and the dimension merge finds nothing to change.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.plans import ingestion as ingestion_plan
 from meterlake.plans import layers
 from meterlake.plans.layers import Warehouse
+from meterlake.sources.landing import list_files
+from meterlake.sources.zones import latest_copy
 
 LAYER_TABLES = ["bronze.trips", "bronze.zone", "silver.trips", "silver.zone", "gold.fact_trips"]
 
@@ -45,3 +52,30 @@ def full_refresh(
     dimension = layers.merge_zone_copies(lookup, wh)
     layers.build_gold_fact(silver, dimension, wh)
     return layers.registered_counts(spark, LAYER_TABLES)
+
+
+def scheduled_refresh(
+    spark: SparkSession,
+    lookup: DataFrame,
+    catalog: DataFrame,
+    publisher_root: str,
+    landing_root: str,
+    wh: Warehouse,
+    n: int = ingestion_plan.BATCH,
+    as_of=None,
+) -> DataFrame:
+    """Land up to ``n`` missing months and carry them through every layer.
+
+    Reads the trips from the landing area after ingestion, and loads only months
+    that are new or were replaced.  Of the zone lookup, the latest copy up to
+    ``as_of`` (default: now) is loaded and merged.  Registers all five tables and
+    returns (table_name, row_count) for each.
+    """
+    as_of = ingestion_plan.run_clock(as_of)
+    ingestion_plan.ingest_next_months(spark, list_files(spark, landing_root), catalog, publisher_root, landing_root, n, as_of=as_of)
+    bronze = layers.load_landed_months(spark, landing_root, wh, as_of)
+    copy = latest_copy(lookup.where(F.col("snapshot_at") <= F.lit(as_of).cast("timestamp")))
+    layers.load_bronze_zone(copy, wh, as_of)
+    silver = layers.refresh_silver_trips(bronze, wh)
+    layers.build_gold_fact(silver, layers.merge_zone_copies(copy, wh), wh)
+    return layers.registered_counts(spark, LAYER_TABLES)
