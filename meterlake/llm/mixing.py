@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 4_000
 WORD = r"[^\x20\x09-\x0D]+"
 EXACT = 1e-9
 
