@@ -20,7 +20,6 @@ truncates, a folder it is reading from.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,26 +69,29 @@ def append_rows(
 
 
 def add_files_once(df: DataFrame, path: str, partition_by: Sequence[str], name: str) -> None:
-    """Add the rows as files named after ``name``; files that a stopped write of the same name left are kept.
+    """Add the rows once, however often a write of this ``name`` is stopped and repeated.
 
-    Repeating a write with the same rows and splits therefore completes it.
+    Spark first commits all rows to a hidden folder kept for ``name``; only then do
+    its files move into the table.  A repeat moves the committed files still left there
+    and writes nothing anew, so it may split its rows differently.  The emptied folder
+    stays as the record that the rows were added.
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    _writer(df, "errorifexists", partition_by).parquet(staging)
-    fs, root = _fs(spark, staging)
+    base = f"{path.rstrip('/')}/_staging/{name}"
+    if not committed_versions(spark, base):
+        _writer(df, "errorifexists", partition_by).parquet(next_version(spark, base))
+    fs, root = _fs(spark, committed_versions(spark, base)[0])
     prefix, files = fs.makeQualified(root).toString() + "/", fs.listFiles(root, True)
     while files.hasNext():
         staged = files.next().getPath()
         folder, _, part = staged.toString().removeprefix(prefix).rpartition("/")
         if part.startswith("part-"):
-            named = f"{name}-{part.split('-')[1]}.{part.split('.', 1)[1]}"
-            target = _fs(spark, "/".join(filter(None, [path.rstrip("/"), folder, named])))[1]
+            # Spark's names are unique, so a file in place is a copy of the staged one.
+            target = _fs(spark, "/".join(filter(None, [path.rstrip("/"), folder, part])))[1]
             if not fs.exists(target):
                 fs.mkdirs(target.getParent())
                 if not fs.rename(staged, target):
                     raise RuntimeError(f"could not add {target.toString()}")
-    fs.delete(root, True)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

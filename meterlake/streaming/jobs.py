@@ -63,7 +63,8 @@ def start_bronze_append(bronze: DataFrame, table_path: str, checkpoint: str, ava
     """Append the stream to the bronze table, partitioned by year and month, exactly once.
 
     Files are added beside those of batch loads, so one read of the folder finds
-    both.  A batch that is run again finds its files in place and adds nothing.
+    both.  A batch that is run again after a stop adds only what is still missing,
+    on any number of cores.
     """
     stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meterlake.operators import reports
@@ -67,6 +68,39 @@ def test_bronze_stream_appends_each_file_once_across_restarts(spark, tmp_root):
     assert sinks.read_stored(spark, out, BRONZE_TRIP_SCHEMA).count() == 9
 
 
+class _StopsAfterOneFile:
+    """A file system whose second rename fails, as when a run is stopped there."""
+
+    def __init__(self, fs):
+        self.fs, self.renamed = fs, 0
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def rename(self, source, target):
+        self.renamed += 1
+        if self.renamed > 1:
+            raise InterruptedError
+        return self.fs.rename(source, target)
+
+
+def test_a_stopped_write_is_completed_with_other_splits(spark, tmp_root, monkeypatch):
+    out, real = os.path.join(tmp_root, "out"), sinks._fs
+    rows = spark.range(60).selectExpr("id", "cast(id % 3 as string) month")
+
+    def stopping(session, path):
+        fs, where = real(session, path)
+        return _StopsAfterOneFile(fs), where
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_fs", stopping)
+        with pytest.raises(InterruptedError):
+            sinks.add_files_once(rows.repartition(2, "id"), out, ["month"], "batch-0")
+    for splits in (5, 1):
+        sinks.add_files_once(rows.repartition(splits, "id"), out, ["month"], "batch-0")
+        assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(60))
+
+
 def test_digest_tells_microseconds_apart(spark):
     times = [(dt.datetime(2025, 6, 3, 10, 0, 0, micros),) for micros in (123001, 123002)]
     digests = spark.createDataFrame(times, "t timestamp").select(jobs.row_digest(["t"]))
