@@ -2,8 +2,8 @@
 
 Addresses and numbers with a fixed form are found by pattern and checked: email, ip,
 card and phone.  Secrets have no fixed form.  For those, three labelers vote on every
-long mixed string: its shape, a list of words before it, and whether it stands in an
-assignment.  Expectation-maximisation estimates from their agreement how reliable each
+long mixed string, and on whatever is assigned to a name that ends in a secret word: its
+shape, the words before it, and whether it stands in an assignment.  Expectation-maximisation estimates from their agreement how reliable each
 is, and a logistic classifier learns from the resulting probabilities to decide alone,
 from more features than the votes.
 
@@ -29,9 +29,23 @@ EMAIL = rf"(?:\G|(?<!{_NAME})){_NAME}++@{_LABEL}++(?:\.{_LABEL}++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+"
 
 SECRET_WORDS = "token|secret|password|passwd|pwd|key|apikey|auth|bearer|credential|credentials"
+# A value without quotes ends at a blank or a script that is written without blanks; closing marks stay outside.
+_ASSIGN = r"[\"'`\])]{0,3}[\x20\t]{0,9}(?::=|=>|==|[=:])[\x20\t]{0,9}"
+_NAMED = rf"(?i:{SECRET_WORDS}){_ASSIGN}"
+_BARE = r"[!-~\u00C0-\u024F]*[!-~\u00C0-\u024F&&[^.,;:)\]}>\"'`]]"
+ASSIGNED = rf"""(?<![A-Za-z]){_NAMED}(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|(?!""|'')["']?{_BARE})"""
+# Letters and digits joined by marks that keys and encodings use, unless a secret word in them names what follows.
+_RUN = "[A-Za-z0-9+/_.-]"
+LONG = rf"(?<![A-Za-z0-9])(?={_RUN}{{20}})(?!{_RUN}{{0,60}}?{_NAMED}\S)[A-Za-z0-9+/]{_RUN}*[A-Za-z0-9+/](?:={{1,2}}(?![A-Za-z0-9]))?"
+CANDIDATE = f"{ASSIGNED}|{LONG}"
+# Known forms as a part of their own, or both cases and digits throughout.
+SHAPES = (
+    r"(?<![A-Za-z0-9])(?:[0-9a-f]{20,}|[0-9A-F]{20,}|AKIA[0-9A-Z]+|eyJ[0-9A-Za-z]+|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})(?![A-Za-z0-9])"
+    r"|^(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])(?=[^0-9]*[0-9])[^.\s]+$"
+)
+PROSE = r"^(?:\p{L}\p{Ll}*|[0-9]{1,3})$"
 VOTES = ("shaped", "named", "assigned")
 FEATURES = (*VOTES, "quoted", "long", "digits")
 BLOCK = 4096
@@ -105,22 +119,33 @@ def _base(text: Column) -> list[Column]:
 
 
 def _candidates(text: Column) -> Column:
-    """Long strings of letters and digits with the features to judge them by."""
+    """Values assigned to secret words, and long mixed strings, with the features to judge them by."""
 
-    def describe(value: Column, before: Column, after: Column) -> dict[str, Column]:
-        lead = F.lower(F.right(before, F.lit(40)))
+    def describe(match: Column, before: Column, after: Column) -> dict[str, Column]:
+        name = F.regexp_extract(match, f"^{_NAMED}", 0)
+        opened = F.substring(match, F.length(name) + 1, F.length(match))
+        value = F.when(name != "", F.regexp_replace(opened, "^[\"']", "")).otherwise(match)
+        return {"fields": _let(F.struct(value.alias("value"), name.alias("name"), F.right(before, F.lit(40)).alias("lead"), opened.alias("opened")), lambda m: judge(m, after))}
+
+    def judge(m: Column, after: Column) -> Column:
+        value, named, lead = m["value"], m["name"] != "", F.lower(m["lead"])
         count = F.length(_digits(value))
-        return {
-            "mixed": (count > 0) & value.rlike("[A-Za-z]"),
-            "shaped": value.rlike("^(?:[0-9a-f]+|[0-9A-F]+|AKIA[0-9A-Z]+|eyJ[0-9A-Za-z]+)$"),
-            "named": lead.rlike(f"(?:^|[^a-z])(?:{SECRET_WORDS})[^a-z0-9]*$"),
-            "assigned": lead.rlike("[=:]\\s*[\"']?$"),
-            "quoted": lead.rlike("[\"']$") & after.rlike("^[\"']"),
+        quoted = F.when(named, m["opened"].rlike("^[\"']")).otherwise(lead.rlike("[\"']$")) & after.rlike("^[\"']")
+        prose = m["name"].rlike(":\\s*$") & ~quoted & value.rlike(PROSE)  # as in "the key: patience"
+        fields = {
+            "size": F.length(value),
+            "likely": named | (F.length(value) >= 20) & (count > 0) & value.rlike("[A-Za-z]"),
+            "shaped": value.rlike(SHAPES),
+            "named": named | lead.rlike(f"(?:^|[^a-z])(?:{SECRET_WORDS})[^a-z0-9]*$"),
+            "assigned": F.when(named, ~prose).otherwise(lead.rlike("[=:]\\s*[\"']?$") & ~value.startswith("//")),
+            "quoted": quoted,
             "long": F.length(value) >= 32,
             "digits": 5 * count >= F.length(value),
         }
+        return F.struct(*(c.alias(n) for n, c in fields.items()))
 
-    return F.filter(_found(text, CANDIDATE, describe), lambda s: s["mixed"])
+    found = F.filter(_found(text, CANDIDATE, describe), lambda s: s["fields"]["likely"])
+    return F.transform(found, lambda s: F.struct((s["end"] - s["fields"]["size"]).alias("start"), s["end"].alias("end"), *(s["fields"][n].alias(n) for n in FEATURES)))
 
 
 class Classifier(NamedTuple):
@@ -182,7 +207,7 @@ def personal_data(text: Column, classifier: Classifier) -> Column:
     """
     secrets = F.filter(_candidates(text), classifier.accepts)
     kinds = [_of_kind(no, spans) for no, spans in enumerate([*_base(text), secrets])]
-    return F.when(text.rlike("[0-9@]"), F.concat(*kinds)).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>"))
+    return F.when(text.rlike("[0-9@=:]"), F.concat(*kinds)).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

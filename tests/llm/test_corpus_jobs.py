@@ -184,6 +184,24 @@ def test_personal_data_matches_plain_patterns(spark, nothing):
     assert personal_data.mask_personal_data(nothing).count() == 0
 
 
+def test_secrets_of_any_form_are_masked(spark):
+    # credentials, addresses and texts are made up for the test
+    cases = [
+        ("aws_secret_access_key = wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "aws_secret_access_key = <secret>"),
+        ("AWS_SECRET_ACCESS_KEY=wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY.", "AWS_SECRET_ACCESS_KEY=<secret>."),
+        ("api key: 550e8400-e29b-41d4-a716-446655440000, thanks", "api key: <secret>, thanks"),
+        ('password = "Summer2024!x9"', 'password = "<secret>"'),
+        ('{"password": "hunter", "user": "bob"}', '{"password": "<secret>", "user": "bob"}'),
+        ("the key: patience and time", "the key: patience and time"),
+        ("monkey = banana", "monkey = banana"),
+    ]
+    plain = [(f"see https://www.example.com/a/b-c/{i}/some-page.html or photos/2024-{i}-of-the-sea.png",) * 2 for i in range(100)]
+    for rows in (cases, cases + plain):
+        made = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+        masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(made).collect()}
+        assert [masked[i] for i in range(len(rows))] == [expected for _, expected in rows]
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}
 
 
