@@ -10,11 +10,11 @@ template is rejected if its smoothed share of allowed pages is below one half.
 from __future__ import annotations
 
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEPTH = 3
 COMMON_PAGES = 5
 COMMON_SHARE = 0.05
 PRIOR_PAGES = 4.0
@@ -42,19 +42,25 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """``pages`` with the ``template`` of their path; segments below ``DEPTH`` do not tell templates apart."""
+    """``pages`` with the ``template`` of their path, which has as many segments as the path.
+
+    The tree grows until too few pages go on below any template to share a segment.
+    """
     pages = pages.withColumn("template", F.lit("")).withColumn("segments", F.expr("filter(split(path, '/'), s -> s <> '')"))
-    for depth in range(1, DEPTH + 1):
-        pages = pages.withColumn("segment", F.get("segments", F.lit(depth - 1)))
+    for depth in count():
+        pages = pages.withColumn("segment", F.get("segments", F.lit(depth)))
         counts = pages.where("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
         totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
+        if totals.where(F.col("total") >= COMMON_PAGES).isEmpty():
+            break
         common = counts.where(F.col("n") >= COMMON_PAGES).join(totals, ["host", "template"])
         common = common.where(F.col("n") >= COMMON_SHARE * F.col("total")).select("host", "template", "segment", F.lit(True).alias("common"))
         pages = pages.join(common, ["host", "template", "segment"], "left")
         step = F.when(F.col("common"), F.col("segment")).otherwise("*")
         longer = F.when(F.col("segment").isNotNull(), F.concat("template", F.lit("/"), step)).otherwise(F.col("template"))
         pages = pages.withColumn("template", longer).drop("common", "segment").checkpoint()
-    return pages.drop("segments")
+    rest = F.repeat(F.lit("/*"), F.size("segments") - depth)
+    return pages.withColumn("template", F.concat("template", rest)).drop("segments", "segment")
 
 
 def _purities(pages: DataFrame) -> DataFrame:

@@ -234,6 +234,13 @@ def test_warc_round_trip(spark, range_bytes):
     for i, _, html in pages:
         largest[html or ""] = max(largest.get(html or "", -1), -1 if i is None else i)
     expected = []
+def test_url_templates_tell_deep_branches_apart(spark):
+    rows = [(i, f"http://a.com/x/y/z/{'shop' if i % 2 else 'news'}/{i}") for i in range(200)]
+    rules = {f"a.com/x/y/z/{'shop' if i % 2 else 'news'}/{i}": "block" if i % 2 else "allow" for i in range(100, 160)}
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string"), rules).where("rule is null").collect()
+    assert {(r.template, r.verdict) for r in judged} == {("/x/y/z/shop/*", "block"), ("/x/y/z/news/*", "allow")}
+
+
     for i, url, html in pages:
         payload, last = (html or "").encode(), largest[html or ""]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
