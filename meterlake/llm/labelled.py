@@ -22,13 +22,15 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> Da
     """``doc_id``, ``text``, ``label`` and ``fold`` of at most ``per_class`` documents of each label.
 
     The choice follows a hash of ``doc_id``, so reruns agree.  The chosen ids are
-    at most ``2 * per_class`` rows, which bounds what is broadcast.
+    at most ``2 * per_class`` rows, which bounds what is broadcast.  Of documents that
+    share a ``doc_id``, the one whose text sorts first counts, which bounds the sample.
     """
     usable = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
     usable = usable.where("labelled_id is not null").withColumn("fold", fold(F.col("labelled_id"))).where("fold <> 0")
     parts = [usable.where(F.col("label") == v).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class) for v in (0, 1)]
     chosen = F.broadcast(parts[0].union(parts[1]))
-    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
+    found = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    return found.groupBy("doc_id", "label", "fold").agg(F.min("text").alias("text")).select("doc_id", "text", "label", "fold")
 
 
 def class_weights(labels: np.ndarray, share: float) -> np.ndarray:

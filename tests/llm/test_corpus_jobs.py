@@ -15,6 +15,7 @@ from meterlake.llm import (
     decontamination,
     embedding_quality,
     mixing,
+    labelled as labelled_rows,
     personal_data,
     quality_rules,
     repeated_passages,
@@ -299,6 +300,13 @@ def accuracy(rows, bad_is):
 def test_toxicity_on_held_out_documents(labelled, nothing):
     docs, labels = labelled
     rows = toxicity.score_toxicity(docs, labels).collect()
+def test_sample_takes_a_repeated_document_once(labelled):
+    docs, labels = labelled
+    repeated = docs.union(docs.where("doc_id < 50")).union(docs.where("doc_id < 50"))
+    once, again = (sorted(map(tuple, labelled_rows.sample(d, labels, "toxic", 100).collect())) for d in (docs, repeated))
+    assert len(once) == 200 and again == once
+
+
     assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert accuracy(rows, 1) > 0.9
     assert toxicity.score_toxicity(nothing, labels.limit(0)).count() == 0
