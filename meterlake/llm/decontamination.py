@@ -1,9 +1,9 @@
 """Benchmark passages inside documents, found by SimHash of windows as long as the items.
 
 Every window of a document gets a 64-bit fingerprint over its words.  Fingerprints
-within seven bits of an item's are looked up in four 16-bit blocks: seven bits
-spread over four blocks leave one block with at most one bit changed, so looking up
-each block and its one-bit variants finds all of them.  The weighted similarity of
+within eleven bits of an item's are looked up in four 16-bit blocks: eleven bits
+spread over four blocks leave one block with at most two bits changed, so looking up
+each block and its variants of one and two bits finds all of them.  The weighted similarity of
 five-word shingles then decides each candidate.
 
 Case and punctuation do not count, so a passage in capitals or in quotes is found.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.words import Stretches, positions, word_groups
 
-RADIUS = 7
+RADIUS = 11
 BLOCKS = 4
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
@@ -32,7 +32,7 @@ WORDS_AT_ONCE = 1 << 16
 LONGEST_WINDOW = 10_000
 
 _PUNCTUATION = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_CHANGES = np.array([0, *(1 << i for i in range(16))])
+_CHANGES = np.array([0, *(1 << i for i in range(16)), *(1 << i | 1 << j for i in range(16) for j in range(i))])
 
 
 def plain(text: str | None) -> str:
@@ -79,7 +79,7 @@ def similarity(left: Counter, right: Counter) -> float:
 
 
 class Items(NamedTuple):
-    """Items with the same window size, and for each 16-bit block which of them lie within one bit of a value."""
+    """Items with the same window size, and for each 16-bit block which of them lie within two bits of a value."""
 
     size: int
     ids: list[int]
@@ -122,7 +122,7 @@ def index_items(items: list[tuple[int, str | None]]) -> list[Items]:
         for values in prints.view(np.uint16).reshape(-1, BLOCKS).T:
             keys = (values[:, None].astype(np.int64) ^ _CHANGES).ravel()
             starts.append(np.append(0, np.cumsum(np.bincount(keys, minlength=1 << 16))))
-            near.append(np.argsort(keys, kind="stable") // len(_CHANGES))
+            near.append((np.argsort(keys, kind="stable") // len(_CHANGES)).astype(np.int32))
         found.append(Items(size, [i for i, _ in members], [len(w) for _, w in members], [shingles(w) for _, w in members], prints, starts, near))
     return found
 

@@ -8,14 +8,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from meterlake.llm import (
     decontamination,
     embedding_quality,
-    mixing,
     labelled as labelled_rows,
+    mixing,
     personal_data,
     quality_rules,
     repeated_passages,
@@ -146,6 +147,14 @@ def test_benchmark_items_are_found_in_any_case(spark, docs, nothing):
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_with_a_changed_word_are_found():
+    pick = random.Random(3)
+    items = [[f"w{pick.randrange(5_000)}" for _ in range(60)] for _ in range(400)]
+    changed = [" ".join([*words[:at], "other", *words[at + 1 :]]) for words in items for at in [pick.randrange(60)]]
+    found = decontamination.passages(pa.array(changed), decontamination.index_items([(i, " ".join(words)) for i, words in enumerate(items)]))
+    assert {(i, i) for i in range(len(items))} == set(found)
+
+
 def luhn(digits):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
@@ -225,6 +234,13 @@ def test_url_templates_follow_listed_pages(spark):
     assert all(r.template.split("/")[2] == "*" for r in judged)
 
 
+def test_url_templates_tell_deep_branches_apart(spark):
+    rows = [(i, f"http://a.com/x/y/z/{'shop' if i % 2 else 'news'}/{i}") for i in range(200)]
+    rules = {f"a.com/x/y/z/{'shop' if i % 2 else 'news'}/{i}": "block" if i % 2 else "allow" for i in range(100, 160)}
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string"), rules).where("rule is null").collect()
+    assert {(r.template, r.verdict) for r in judged} == {("/x/y/z/shop/*", "block"), ("/x/y/z/news/*", "allow")}
+
+
 @pytest.mark.parametrize("range_bytes", [97, 5_000, 1 << 25])
 def test_warc_round_trip(spark, range_bytes):
     pages = [(i, f"http://a/{i}%20 é\r\n", "<p>same</p>" if i % 3 == 0 else f"<p>{i}é</p>" * i) for i in range(60)]
@@ -235,13 +251,6 @@ def test_warc_round_trip(spark, range_bytes):
     for i, _, html in pages:
         largest[html or ""] = max(largest.get(html or "", -1), -1 if i is None else i)
     expected = []
-def test_url_templates_tell_deep_branches_apart(spark):
-    rows = [(i, f"http://a.com/x/y/z/{'shop' if i % 2 else 'news'}/{i}") for i in range(200)]
-    rules = {f"a.com/x/y/z/{'shop' if i % 2 else 'news'}/{i}": "block" if i % 2 else "allow" for i in range(100, 160)}
-    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string"), rules).where("rule is null").collect()
-    assert {(r.template, r.verdict) for r in judged} == {("/x/y/z/shop/*", "block"), ("/x/y/z/news/*", "allow")}
-
-
     for i, url, html in pages:
         payload, last = (html or "").encode(), largest[html or ""]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -291,6 +300,13 @@ def labelled(spark):
     return spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
 
 
+def test_sample_takes_a_repeated_document_once(labelled):
+    docs, labels = labelled
+    repeated = docs.union(docs.where("doc_id < 50")).union(docs.where("doc_id < 50"))
+    once, again = (sorted(map(tuple, labelled_rows.sample(d, labels, "toxic", 100).collect())) for d in (docs, repeated))
+    assert len(once) == 200 and again == once
+
+
 def accuracy(rows, bad_is):
     held = [r for r in rows if r.held_out and (r.doc_id or 0) < 900]
     assert 100 < len(held) < 260
@@ -300,13 +316,6 @@ def accuracy(rows, bad_is):
 def test_toxicity_on_held_out_documents(labelled, nothing):
     docs, labels = labelled
     rows = toxicity.score_toxicity(docs, labels).collect()
-def test_sample_takes_a_repeated_document_once(labelled):
-    docs, labels = labelled
-    repeated = docs.union(docs.where("doc_id < 50")).union(docs.where("doc_id < 50"))
-    once, again = (sorted(map(tuple, labelled_rows.sample(d, labels, "toxic", 100).collect())) for d in (docs, repeated))
-    assert len(once) == 200 and again == once
-
-
     assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert accuracy(rows, 1) > 0.9
     assert toxicity.score_toxicity(nothing, labels.limit(0)).count() == 0
