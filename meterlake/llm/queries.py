@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import (
+    bit_sliced,
     decontamination,
     embedding_quality,
+    importance,
     mixing,
     personal_data,
     quality_rules,
@@ -90,3 +92,13 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document an earlier one already holds, and the digest of the rest."""
     cleaned = repeated_passages.remove_repeated_passages(_table(spark, sf_dir, "documents"), passage_words=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the twentieth part drawn by it."""
+    return importance.resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    return bit_sliced.nearest(_table(spark, sf_dir, "embeddings"), every=50)
