@@ -72,10 +72,31 @@ def shingles(words: np.ndarray) -> Counter:
     return Counter(Stretches(words).windows(min(SHINGLE_WORDS, len(words))).tolist())
 
 
-def similarity(left: Counter, right: Counter) -> float:
-    """Shared weight of two shingle counts over their joint weight."""
-    shared = (left & right).total()
-    return shared / max(left.total() + right.total() - shared, 1)
+def best_window(
+    words: np.ndarray, starts: np.ndarray, ends: np.ndarray, distance: np.ndarray, reach: np.ndarray, item: Counter
+) -> tuple[float, int] | None:
+    """Highest similarity of a window to the item's shingles, and which window has it; None below the threshold.
+
+    Similarity is shared weight over joint weight.  ``reach`` is the most that each window
+    can share.  Moving a window by a word changes one
+    shingle at most, so each window compared bounds what those around it can share.  Only
+    windows that may still beat the best are compared, nearest fingerprints first; among
+    equals the first compared counts.
+    """
+    best = None
+    own, sizes = item.total(), np.maximum(ends - starts - SHINGLE_WORDS + 1, 1)
+    left = np.lexsort((starts, distance))
+    while True:
+        most = reach[left] / (sizes + own - reach)[left]
+        left = left[most > best[0] if best else most >= SIMILARITY]
+        if not len(left):
+            return best
+        at, left = left[0], left[1:]
+        shared = (shingles(words[starts[at] : ends[at]]) & item).total()
+        like = shared / (int(sizes[at]) + own - shared)
+        if like >= SIMILARITY and (best is None or like > best[0]):
+            best = like, int(at)
+        reach = np.minimum(reach, shared + np.abs(starts - starts[at]))
 
 
 class Items(NamedTuple):
@@ -89,8 +110,8 @@ class Items(NamedTuple):
     starts: list[np.ndarray]
     near: list[np.ndarray]
 
-    def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window and item number of every pair within the radius."""
+    def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Window, item number and distance of every pair within the radius."""
         windows, items = [], []
         for block, values in enumerate(prints.view(np.uint16).reshape(-1, BLOCKS).T):
             first = self.starts[block]
@@ -103,10 +124,28 @@ class Items(NamedTuple):
             windows.append(window[close])
             items.append(item[close])
         pairs = np.unique(np.concatenate(windows) * len(self.ids) + np.concatenate(items))
-        return pairs // len(self.ids), pairs % len(self.ids)
+        window, item = pairs // len(self.ids), pairs % len(self.ids)
+        return window, item, np.bitwise_count(prints[window] ^ self.prints[item])
+
+
+class Index(NamedTuple):
+    """Items by window size, and the hashes of all their shingles in order."""
 
+    sizes: list[Items]
+    known: np.ndarray
 
-def index_items(items: list[tuple[int, str | None]]) -> list[Items]:
+    def running_count(self, words: np.ndarray) -> np.ndarray:
+        """How many shingles that any item has start before each word."""
+        hashes = Stretches(words).windows(SHINGLE_WORDS)
+        place = np.searchsorted(self.known, hashes)
+        counts = np.zeros(len(words) + 1, np.int64)
+        hit = self.known[np.minimum(place, len(self.known) - 1)] == hashes if len(self.known) else np.zeros(len(hashes), bool)
+        np.cumsum(hit, out=counts[1 : len(hashes) + 1])
+        counts[len(hashes) + 1 :] = counts[len(hashes)]
+        return counts
+
+
+def index_items(items: list[tuple[int, str | None]]) -> Index:
     """Items by window size; those without a word are left out."""
     texts = pa.array([plain(text) for _, text in items], pa.large_string())
     by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
@@ -124,35 +163,44 @@ def index_items(items: list[tuple[int, str | None]]) -> list[Items]:
             starts.append(np.append(0, np.cumsum(np.bincount(keys, minlength=1 << 16))))
             near.append((np.argsort(keys, kind="stable") // len(_CHANGES)).astype(np.int32))
         found.append(Items(size, [i for i, _ in members], [len(w) for _, w in members], [shingles(w) for _, w in members], prints, starts, near))
-    return found
+    known = {shingle for same in found for item in same.shingles for shingle in item}
+    return Index(found, np.array(sorted(known), np.uint64))
 
 
-def passages(texts: pa.Array, index: list[Items]) -> dict[tuple[int, int], tuple[float, int]]:
+def passages(texts: pa.Array, index: Index) -> dict[tuple[int, int], tuple[float, int]]:
     """Best similarity and first word of each item found in each text, by text row and item id."""
     best: dict[tuple[int, int], tuple[float, int]] = {}
     cleaned = pa.array([plain(t.as_py()) for t in texts], pa.large_string())
-    longest = max((items.size for items in index), default=1)
+    longest = max((items.size for items in index.sizes), default=1)
     for _, _, words, rows in word_groups(cleaned, fold=False):
-        at = positions(rows)
+        at, known = positions(rows), index.running_count(words)
         for begin in range(0, len(words), WORDS_AT_ONCE):
             sums = bit_sums(words[begin : begin + WORDS_AT_ONCE + longest - 1])
-            for items in index:
+            for items in index.sizes:
                 if len(sums) <= items.size:
                     continue
-                for window, item in zip(*(x.tolist() for x in items.candidates(window_prints(sums[: WORDS_AT_ONCE + items.size], items.size)))):
-                    start = begin + window
-                    row, end = rows[start], start + items.lengths[item]
-                    if rows[start + items.size - 1] != row:
-                        continue
-                    end = min(end, int(np.searchsorted(rows, row, side="right")))
-                    like = similarity(shingles(words[start:end]), items.shingles[item])
-                    key = (int(row), items.ids[item])
-                    if like >= SIMILARITY and like > best.get(key, (0.0, 0))[0]:
-                        best[key] = (like, int(at[start]))
+                start, item, distance = items.candidates(window_prints(sums[: WORDS_AT_ONCE + items.size], items.size))
+                start += begin
+                row, length = rows[start], np.array(items.lengths)[item]
+                end = np.minimum(start + length, np.searchsorted(rows, row, side="right"))
+                size = np.maximum(end - start - SHINGLE_WORDS + 1, 1)
+                # An item below five words is a single shorter shingle, which is not counted.
+                own = np.maximum(length - SHINGLE_WORDS + 1, 1)
+                reach = np.where(length < SHINGLE_WORDS, 1, np.minimum(known[start + size] - known[start], np.minimum(size, own)))
+                likely = (rows[start + items.size - 1] == row) & (reach / (size + own - reach) >= SIMILARITY)
+                start, end, row, item, distance, reach = (x[likely] for x in (start, end, row, item, distance, reach))
+                order = np.lexsort((item, row))
+                for pairs in np.split(order, np.flatnonzero(np.diff(row[order]) | np.diff(item[order])) + 1 if len(order) else []):
+                    if len(pairs):
+                        one = item[pairs[0]]
+                        found = best_window(words, start[pairs], end[pairs], distance[pairs], reach[pairs], items.shingles[one])
+                        key = (int(row[pairs[0]]), items.ids[one])
+                        if found and found[0] > best.get(key, (0.0, 0))[0]:
+                            best[key] = found[0], int(at[start[pairs[found[1]]]])
     return best
 
 
-def _indexes(benchmark: DataFrame) -> Iterator[list[Items]]:
+def _indexes(benchmark: DataFrame) -> Iterator[Index]:
     """The whole benchmark in blocks of bounded size; each block is one more pass over the documents."""
     rows = benchmark.selectExpr("cast(item_id as bigint) item_id", "text").where("item_id is not null and text is not null")
     for some in batched(rows.toLocalIterator(), ITEMS_AT_ONCE):
