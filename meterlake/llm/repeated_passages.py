@@ -7,9 +7,13 @@ to twice the length, up to the length asked for or until no candidate is left.
 The first level need not shuffle every window: of each passage of the full length
 only the short window with the smallest hash is counted.  Equal passages choose
 equal windows, so no repeat is lost.  What repeats at a level is passed to the next
-scan as a bitmap of fixed size.  The bitmap can only let extra candidates through;
-the last level compares the full windows themselves (by 64-bit hash), so a bitmap
-that fills up on a very large corpus costs time and never changes the result.
+scan as a bitmap with eight bits or more for each repeat.  The bitmap can only let extra
+candidates through; the last level compares the full windows themselves (by 64-bit
+hash).  Bitmaps have an upper size: one that fills up on a very large corpus costs time
+and never changes the result.
+
+Only documents that may hold a repeat are joined with what is to go; the others pass
+straight through.
 """
 
 from __future__ import annotations
@@ -17,15 +21,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.words import Stretches, positions, word_groups
+from meterlake.session import new_run_folder
 
 PASSAGE_WORDS = 13
 SHORTEST_WINDOW = 7
-FILTER_BITS = 1 << 27
+SMALLEST_BITMAP, LARGEST_BITMAP = 1 << 20, 1 << 30
 BUCKET_BITS = 1 << 15
 
 
@@ -48,13 +54,13 @@ def _least(hashes: np.ndarray, count: int) -> np.ndarray:
 
 
 class _Repeats:
-    """Bitmap of the window hashes that several documents share."""
+    """Bitmap of hashes, by their low bits."""
 
     def __init__(self, bits: bytes):
         self.bits = np.frombuffer(bits, np.uint8)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        at = (hashes & np.uint64(8 * len(self.bits) - 1)).astype(np.int64)
         return (self.bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
@@ -100,22 +106,30 @@ def _windows(docs: DataFrame, lengths: list[int], known: list) -> DataFrame:
     return narrow.mapInArrow(run, "hash bigint, doc_id bigint, at int")
 
 
-def _bitmap(windows: DataFrame) -> bytes | None:
-    """The hashes that occur in more than one document, as a bitmap of ``FILTER_BITS``; None if there are none."""
-    shared = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    bit = F.col("hash").bitwiseAND(FILTER_BITS - 1)
+def _bitmap(hashes: DataFrame) -> bytes | None:
+    """The values of the column ``hash`` as a bitmap sized by their number; None if there are none."""
+    count = hashes.count()
+    if not count:
+        return None
+    size = min(max(1 << (8 * count - 1).bit_length(), SMALLEST_BITMAP), LARGEST_BITMAP)
+    bit = F.col("hash").bitwiseAND(size - 1)
     parts = (
-        shared.select(F.floor(bit / BUCKET_BITS).alias("bucket"), (bit % BUCKET_BITS).alias("bit"))
+        hashes.select(F.floor(bit / BUCKET_BITS).alias("bucket"), (bit % BUCKET_BITS).alias("bit"))
         .groupBy("bucket")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
     )
-    whole = bytearray(FILTER_BITS // 8)
-    found = False
+    whole = bytearray(size // 8)
     for part in parts.toLocalIterator():
         at = part["bucket"] * (BUCKET_BITS // 8)
         whole[at : at + len(part["bits"])] = part["bits"]
-        found = True
-    return bytes(whole) if found else None
+    return bytes(whole)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again."""
+    folder = new_run_folder(rows.sparkSession, "passages")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
 
 def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -123,13 +137,15 @@ def repeated_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Dat
     spark = docs.sparkSession
     lengths, known = levels(passage_words), []
     for _ in lengths[:-1]:
-        bits = _bitmap(_windows(docs, lengths, known))
+        shared = _windows(docs, lengths, known).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+        bits = _bitmap(_stored(shared.select("hash")))
         if bits is None:
             return spark.createDataFrame([], "doc_id bigint, at int")
         known.append(spark.sparkContext.broadcast(bits))
     windows = _windows(docs, lengths, known)
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    return windows.join(first, "hash").where("first_id < doc_id").select("doc_id", "at")
+    # Read from storage, the join's sides are dealt out anew, so that Spark can split a passage that very many documents hold.
+    return windows.join(_stored(first.select("hash", "first_id")), "hash").where("first_id < doc_id").select("doc_id", "at")
 
 
 def kept_words(text: str | None, starts: list[int] | None, passage_words: int) -> tuple[str, int, int]:
@@ -166,7 +182,17 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept_text", "n_words", "n_removed"])
 
     narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    starts = repeated_windows(docs, passage_words).groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
-    return narrow.join(starts, "doc_id", "left").mapInArrow(
-        run, "doc_id bigint, kept_text string, n_words bigint, n_removed bigint"
-    )
+    starts = _stored(repeated_windows(docs, passage_words).groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
+    bits = _bitmap(starts.select(F.xxhash64("doc_id").alias("hash")))
+    untouched = narrow.withColumn("starts", F.lit(None).cast("array<int>"))
+    rows = untouched
+    if bits:
+        shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+        @F.pandas_udf("boolean")
+        def may_repeat(hashes: pd.Series) -> pd.Series:
+            return pd.Series(_Repeats(shared.value).has(hashes.to_numpy().view(np.uint64)))
+
+        marked = may_repeat(F.xxhash64("doc_id"))
+        rows = narrow.where(marked).join(starts, "doc_id", "left").union(untouched.where(~marked))
+    return rows.mapInArrow(run, "doc_id bigint, kept_text string, n_words bigint, n_removed bigint")
