@@ -86,16 +86,27 @@ def available_months(catalog: DataFrame, as_of: datetime | Column) -> DataFrame:
     return catalog.where(F.col("published_at") <= at).select("month").distinct()
 
 
+def republished_months(listing: DataFrame, catalog: DataFrame, as_of: datetime | Column, pattern: str = LANDED_FILE_PATTERN) -> DataFrame:
+    """Landed months (month, published_at) with a release newer than every one of their landed files."""
+    at = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    released = catalog.where(F.col("published_at") <= at).groupBy("month").agg(F.max("published_at").alias("published_at"))
+    month = F.regexp_extract("path", pattern, 1)
+    landed = listing.where(month != "").groupBy(month.alias("month")).agg(F.max("modified_at").alias("landed_at"))
+    return released.join(landed, "month").where("published_at > landed_at").select("month", "published_at")
+
+
 class Landing:
     """A landing area on any Hadoop-compatible file system.
 
     A month is copied by Spark into a hidden staging folder and made visible
     in one rename.  By default the copy is written in parallel and the whole
     staged folder is renamed to ``trips/<month>/``, which is atomic on file
-    systems with atomic folder renames.  With ``one_file=True`` (for object
-    stores, where only single-object renames are atomic), or when the month
-    folder already exists, the copy is written as one file and that file is
-    renamed to the landing path.
+    systems with atomic folder renames.  A month folder that exists already,
+    such as an earlier release, first moves aside to ``trips/_replaced/``; a
+    run stopped in between leaves the month missing, and the next ingestion
+    lands it.  With ``one_file=True`` (for object stores, where only
+    single-object renames are atomic) the copy is written as one file and
+    that file is renamed to the landing path, which must be free.
     """
 
     def __init__(self, spark: SparkSession, root: str, one_file: bool = False):
@@ -112,9 +123,14 @@ class Landing:
         target = self._Path(f"{self.root}/{landing_path}")
         folder = target.getParent()
         rows = self.spark.read.parquet(source)
-        if not self.one_file and not self._fs.exists(folder):
+        if not self.one_file:
             rows.write.mode("errorifexists").parquet(staging.toString())
             self._fs.mkdirs(folder.getParent())
+            if self._fs.exists(folder):
+                aside = self._Path(f"{self.root}/trips/_replaced/{folder.getName()}-{uuid.uuid4().hex}")
+                self._fs.mkdirs(aside.getParent())
+                if not self._fs.rename(folder, aside):
+                    raise RuntimeError(f"could not move {folder.toString()} aside")
             if not self._fs.rename(staging, folder):
                 raise RuntimeError(f"could not move {source} into {folder.toString()}")
             return

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import folder_of, month_key, row_fingerprint
+from meterlake.functions.columns import folder_of, money_units, month_key, row_fingerprint, units_total
 from meterlake.operators.joins import broadcast_checked
 from meterlake.schemas import SOURCE_PATH, TRIP_COLUMNS
 
@@ -111,3 +111,30 @@ def suspicious_values(trips: DataFrame) -> DataFrame:
         count_if(F.col("tpep_dropoff_datetime") <= F.col("tpep_pickup_datetime")).alias("bad_duration"),
         count_if(F.col("passenger_count").isNull()).alias("null_block"),
     )
+
+
+def row_changes(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows over ``columns`` with ``old_copies`` and ``new_copies``, repeated rows counted.
+
+    Rows are equal as in grouping: NULL equals NULL, NaN equals NaN and -0.0 equals 0.0.
+    """
+    sides = old.select(*columns, F.lit(1).alias("__old"), F.lit(0).alias("__new")).union(
+        new.select(*columns, F.lit(0).alias("__old"), F.lit(1).alias("__new"))
+    )
+    return sides.groupBy(*columns).agg(F.sum("__old").alias("old_copies"), F.sum("__new").alias("new_copies"))
+
+
+def month_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ``month``: rows before and after, rows left over on either side when equal ones are paired, and the fare change."""
+    more = F.col("new_copies") - F.col("old_copies")
+    return (
+        row_changes(old, new, ["month", *TRIP_COLUMNS])
+        .groupBy("month")
+        .agg(
+            F.sum("old_copies").alias("old_rows"),
+            F.sum("new_copies").alias("new_rows"),
+            F.sum(F.greatest(-more, F.lit(0))).alias("removed"),
+            F.sum(F.greatest(more, F.lit(0))).alias("added"),
+            units_total(F.sum(more * money_units("fare_amount"))).alias("fare_change"),
+        )
+    )

@@ -23,6 +23,7 @@ from meterlake.functions.columns import folder_of
 from meterlake.operators import dimensions, layers
 from meterlake.operators.ingestion import LANDED_FILE_PATTERN
 from meterlake.operators.joins import broadcast_checked
+from meterlake.operators.quality import row_changes
 from meterlake.operators.sequence import consecutive_ids
 from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql
 from meterlake.schemas import (
@@ -32,11 +33,12 @@ from meterlake.schemas import (
     SILVER_TRIP_HASHED,
     SILVER_TRIP_SCHEMA,
     SOURCE_PATH,
+    ZONE_COPY_SCHEMA,
     ZONE_DIM_COLUMNS,
     ZONE_DIM_SCHEMA,
     ZONE_REJECT_SCHEMA,
 )
-from meterlake.session import new_run_folder
+from meterlake.session import new_run_folder, use_utc
 from meterlake.sources import sinks, tables
 from meterlake.sources.landing import list_files
 from meterlake.sources.trips import read_trip_files
@@ -80,6 +82,12 @@ def reload_bronze_month(raw: DataFrame, wh: Warehouse, folder: str, as_of=None)
     return sinks.read_stored(spark, wh.path("bronze.trips"), BRONZE_TRIP_SCHEMA)
 
 
+def _written_months(spark: SparkSession, path: str, pick) -> DataFrame:
+    """When the files of each month of a stored trip table were written: ``month`` and, by ``pick``, ``written_at``."""
+    month = F.concat_ws("-", *(F.regexp_extract("path", f"(?:^|/){c}=([^/]+)/", 1) for c in PARTITIONS))
+    return list_files(spark, path).groupBy(month.alias("month")).agg(pick("modified_at").alias("written_at"))
+
+
 def load_landed_months(spark: SparkSession, landing_root: str, wh: Warehouse, as_of=None) -> DataFrame:
     """Bring ``bronze.trips`` up to date with the landing area.
 
@@ -88,11 +96,10 @@ def load_landed_months(spark: SparkSession, landing_root: str, wh: Warehouse, as
     Both times come from the file listings, so no run's clock matters.
     """
     path = wh.path("bronze.trips")
-    stored = F.concat_ws("-", *(F.regexp_extract("path", f"(?:^|/){c}=([^/]+)/", 1) for c in PARTITIONS))
-    loaded = list_files(spark, path).groupBy(stored.alias("month")).agg(F.min("modified_at").alias("loaded_at"))
+    loaded = _written_months(spark, path, F.min)
     month = F.regexp_extract("path", LANDED_FILE_PATTERN, 1)
     landed = list_files(spark, landing_root).where(month != "").groupBy(month.alias("month")).agg(F.max("modified_at").alias("landed_at"))
-    due = landed.join(loaded, "month", "left").where("loaded_at is null or landed_at > loaded_at")
+    due = landed.join(loaded, "month", "left").where("written_at is null or landed_at > written_at")
     folders = [f"{landing_root.rstrip('/')}/trips/{r['month']}" for r in due.orderBy("month").collect()]  # one row per month
     if folders:
         rows = layers.bronze_trips(read_trip_files(spark, folders), as_of)
@@ -175,49 +182,30 @@ def current_dimension(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def merge_zone_copies(lookup: DataFrame, wh: Warehouse) -> DataFrame:
-    """Merge every lookup copy into ``silver.zone`` in snapshot order.
-
-    Rejected lines go to ``quarantine.zone_rejects`` with their reason.  Each
-    copy that changes something is merged in one step into a new version
-    folder, so the table never reads and overwrites the same location; a
-    copy that changes nothing writes nothing.  Copies no newer than the
-    dimension's latest change are skipped, which makes reruns no-ops.  The
-    first build replays all copies at once (same versions, one write).
+    """Merge lookup copies into ``silver.zone``, in whatever order they arrive.
+
+    The accepted lines of every copy are kept in ``silver.zone_copies``, the rejected
+    ones with their reason in ``quarantine.zone_rejects``, both by copy.  The dimension
+    follows from all copies that have arrived, so a late one splits, moves or leaves the
+    versions around it, and one that arrives again changes nothing.  A dimension that
+    changed is written to a new version folder in one step.
     """
-    spark = lookup.sparkSession
+    spark = use_utc(lookup.sparkSession)
     accepted, rejected = dimensions.split_source(lookup)
-    accepted = accepted.checkpoint()
-    sinks.replace_table(rejected.hint("rebalance"), wh.path("quarantine.zone_rejects"), table="quarantine.zone_rejects")
-    if not sinks.committed_versions(spark, wh.path("silver.zone")):
-        # First build: replaying every copy gives the same versions as
-        # merging them one by one, in a single write.
-        path = sinks.next_version(spark, wh.path("silver.zone"))
-        built = dimensions.replay_dimension(accepted).select(*ZONE_DIM_COLUMNS)
-        sinks.replace_table(built.hint("rebalance"), path, table="silver.zone")
-        return sinks.read_stored(spark, path, ZONE_DIM_SCHEMA)
-    dim = current_dimension(spark, wh)
-    # Copies up to the dimension's latest change were applied by an earlier
-    # run; applying them again to the newer dimension would regress it.
-    applied = dim.select(F.greatest(F.max(F.unix_micros("start_date")), F.max(F.unix_micros("end_date")))).first()[0]
-    copies_df = lookup.select(F.unix_micros("snapshot_at").alias("t")).distinct()
-    if applied is not None:
-        copies_df = copies_df.where(F.col("t") > applied)
-    # One entry per landed copy of the lookup: a short list.
-    copies = [r[0] for r in copies_df.orderBy("t").collect()]
-    for micros in copies:
-        at = F.timestamp_micros(F.lit(micros))
-        source = accepted.where(F.unix_micros("snapshot_at") == micros).drop("snapshot_at")
-        changes = source.join(
-            dimensions.current_versions(dim).select("location_id", "row_hash"), ["location_id", "row_hash"], "left_anti"
-        )
-        if changes.isEmpty():
-            continue
-        path = sinks.next_version(spark, wh.path("silver.zone"))
-        merged = dimensions.merge_copy(dim, source, at).select(*ZONE_DIM_COLUMNS)
-        sinks.replace_table(merged.hint("rebalance"), path, table="silver.zone")
-        dim = sinks.read_stored(spark, path, ZONE_DIM_SCHEMA)
-    sinks.register_table(spark, "silver.zone", sinks.committed_versions(spark, wh.path("silver.zone"))[-1], ZONE_DIM_SCHEMA)
-    return dim
+    for rows, table in ((accepted, "silver.zone_copies"), (rejected, "quarantine.zone_rejects")):
+        stamped = rows.withColumn("copy", F.date_format("snapshot_at", "yyyy-MM-dd'T'HHmmss.SSSSSS"))
+        sinks.overwrite_partitions(stamped.coalesce(1), wh.path(table), ["copy"], table=table)
+    copies = sinks.read_stored(spark, wh.path("silver.zone_copies"), ZONE_COPY_SCHEMA)
+    built = dimensions.replay_dimension(copies).select(*ZONE_DIM_COLUMNS)
+    versions = sinks.committed_versions(spark, wh.path("silver.zone"))
+    if versions:
+        changes = row_changes(sinks.read_stored(spark, versions[-1], ZONE_DIM_SCHEMA), built, ZONE_DIM_COLUMNS)
+        if changes.where("old_copies <> new_copies").isEmpty():
+            sinks.register_table(spark, "silver.zone", versions[-1], ZONE_DIM_SCHEMA)
+            return current_dimension(spark, wh)
+    path = sinks.next_version(spark, wh.path("silver.zone"))
+    sinks.replace_table(built.coalesce(1), path, table="silver.zone")
+    return sinks.read_stored(spark, path, ZONE_DIM_SCHEMA)
 
 
 def zone_rejects(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -241,6 +229,29 @@ def build_gold_fact(silver: DataFrame, dimension: DataFrame, wh: Warehouse) -> D
     return sinks.read_stored(spark, wh.path("gold.fact_trips"), FACT_TRIP_SCHEMA)
 
 
+def refresh_gold_fact(silver: DataFrame, dimension: DataFrame, wh: Warehouse) -> DataFrame:
+    """Bring ``gold.fact_trips`` up to date with silver and the dimension.
+
+    Only months whose silver files are newer than their gold files are written anew.  The
+    whole table is rebuilt if the dimension has changed since or silver lost a month.
+    """
+    spark = silver.sparkSession
+    path = wh.path("gold.fact_trips")
+    gold = _written_months(spark, path, F.min).withColumnRenamed("written_at", "gold_at")
+    months = _written_months(spark, wh.path("silver.trips"), F.max).join(gold, "month", "full_outer").collect()  # one row per month
+    version = sinks.committed_versions(spark, wh.path("silver.zone"))[-1]
+    changed_at = list_files(spark, version).agg(F.max("modified_at")).first()[0]
+    built = [m["gold_at"] for m in months if m["gold_at"]]
+    if not built or min(built) < changed_at or any(m["written_at"] is None for m in months):
+        return build_gold_fact(silver, dimension, wh)
+    stale = [m["month"] for m in months if m["gold_at"] is None or m["gold_at"] < m["written_at"]]
+    if stale:
+        rows = silver.where(F.concat_ws("-", *PARTITIONS).isin(stale))
+        sinks.overwrite_partitions(layers.fact_trips(rows, with_surrogate_keys(dimension)), path, PARTITIONS)
+    sinks.register_table(spark, "gold.fact_trips", path, FACT_TRIP_SCHEMA, PARTITIONS)
+    return sinks.read_stored(spark, path, FACT_TRIP_SCHEMA)
+
+
 # --- runnable jobs over a folder of input tables -----------------------------
 
 

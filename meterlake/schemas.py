@@ -142,3 +142,33 @@ ZONE_REJECT_SCHEMA = StructType(
         StructField("reason", StringType(), True),
     ]
 )
+# What a replaced month changed, and what each scheduled run left behind.
+MONTH_CHANGE_SCHEMA = StructType(
+    [
+        StructField("month", StringType(), True),
+        StructField("published_at", TimestampType(), True),
+        StructField("old_rows", LongType(), True),
+        StructField("new_rows", LongType(), True),
+        StructField("removed", LongType(), True),
+        StructField("added", LongType(), True),
+        StructField("fare_change", DoubleType(), True),
+    ]
+)
+REFRESH_RUN_SCHEMA = StructType(
+    [
+        StructField("as_of", TimestampType(), True),
+        StructField("table_name", StringType(), True),
+        StructField("row_count", LongType(), True),
+    ]
+)
+# One accepted line per zone and lookup copy.
+ZONE_COPY_SCHEMA = StructType(
+    [
+        StructField("snapshot_at", TimestampType(), True),
+        StructField("location_id", IntegerType(), True),
+        StructField("borough", StringType(), True),
+        StructField("zone", StringType(), True),
+        StructField("service_zone", StringType(), True),
+        StructField("row_hash", StringType(), True),
+    ]
+)

@@ -38,3 +38,8 @@ def source_months(spark: SparkSession, root: str) -> DataFrame:
 def trip_codes(spark: SparkSession, root: str) -> DataFrame:
     """Labels of the coded trip columns."""
     return read_table(spark, root, "trip_codes")
+
+
+def publisher_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trip rows of the publisher's releases that were never landed, by month and release."""
+    return read_table(spark, root, "publisher_trips")
