@@ -55,11 +55,20 @@ def od_borough_matrix(trips: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def borough_month_partials(trips: DataFrame, current: DataFrame) -> DataFrame:
-    """Exact partials in cents per (pickup borough, pickup month)."""
-    partial = trips.groupBy("PULocationID", month_key("tpep_pickup_datetime").alias("month")).agg(
+def zone_month_partials(trips: DataFrame, *keys: str) -> DataFrame:
+    """Exact partials per (``keys``, pickup zone id, pickup month): rows ``n``, fare ``f`` and distance ``d`` in units."""
+    return trips.groupBy(*keys, "PULocationID", month_key("tpep_pickup_datetime").alias("month")).agg(
         _count().alias("n"), _cents_sum("fare_amount").alias("f"), _cents_sum("trip_distance").alias("d")
     )
+
+
+def borough_month_partials(trips: DataFrame, current: DataFrame) -> DataFrame:
+    """Exact partials in cents per (pickup borough, pickup month)."""
+    return add_up_boroughs(zone_month_partials(trips), current)
+
+
+def add_up_boroughs(partial: DataFrame, current: DataFrame) -> DataFrame:
+    """Zone and month partials added up by the zones' current boroughs."""
     zones = _zone_attr(current, {"borough": "borough"}, "__id")
     joined = partial.join(zones, partial["PULocationID"] == zones["__id"], "left")
     return joined.groupBy("borough", "month").agg(
@@ -69,7 +78,11 @@ def borough_month_partials(trips: DataFrame, current: DataFrame) -> DataFrame:
 
 def borough_month_totals(trips: DataFrame, current: DataFrame) -> DataFrame:
     """Trips, fare and distance per pickup borough and pickup month."""
-    p = borough_month_partials(trips, current)
+    return in_currency(borough_month_partials(trips, current))
+
+
+def in_currency(p: DataFrame) -> DataFrame:
+    """Borough and month partials with their sums as money and miles."""
     return p.select(
         "borough", "month", "trips", _money(F.col("fare_cents")).alias("fare"), _money(F.col("distance_cents")).alias("distance")
     )

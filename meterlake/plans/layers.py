@@ -15,6 +15,7 @@ committed, and the newest committed version is the table.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from meterlake.operators.ingestion import LANDED_FILE_PATTERN
 from meterlake.operators.joins import broadcast_checked
 from meterlake.operators.quality import row_changes
 from meterlake.operators.sequence import consecutive_ids
-from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql
+from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql, zone_dim_sql
 from meterlake.schemas import (
     BRONZE_TRIP_SCHEMA,
     BRONZE_ZONE_SCHEMA,
@@ -142,7 +143,8 @@ def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp"
     spark = bronze.sparkSession
     path = wh.path("silver.trips")
     want = layers.partition_fingerprints(bronze, verify)
-    if sinks.path_exists(spark, path):
+    exists = sinks.path_exists(spark, path)
+    if exists:
         have = layers.partition_fingerprints(sinks.read_stored(spark, path, SILVER_TRIP_SCHEMA), verify)
         if not have.join(want, [have[c].eqNullSafe(want[c]) for c in PARTITIONS], "left_anti").isEmpty():
             # Bronze has dropped a partition: only replacing the table drops it here.
@@ -157,7 +159,7 @@ def refresh_silver_trips(bronze: DataFrame, wh: Warehouse, verify: str = "stamp"
     else:
         stale = want
     stale = stale.select(*PARTITIONS)
-    if not stale.isEmpty():
+    if not exists or not stale.isEmpty():
         rows = layers.silver_trips(bronze.join(broadcast_checked(stale), PARTITIONS, "left_semi"))
         sinks.overwrite_partitions(rows, path, PARTITIONS)
     sinks.register_table(spark, "silver.trips", path, SILVER_TRIP_SCHEMA, PARTITIONS)
@@ -304,6 +306,22 @@ def run_zone_rejects(spark: SparkSession, root: str) -> DataFrame:
     return zone_rejects(spark, wh)
 
 
+def run_zone_late_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The zone dimension after each of several runs, when every other lookup copy arrives late.
+
+    Copies arrive one per run: the first, third and so on in time order, then those in
+    between.  Each run knows only the stored tables and the copy that arrives.
+    """
+    wh = _warehouse(spark, "zone-late")
+    lookup = tables.zone_lookup(spark, root)
+    times = [r[0] for r in lookup.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]  # one per copy
+    runs = []
+    for run, at in enumerate(times[::2] + times[1::2], 1):
+        merged = merge_zone_copies(lookup.where(F.col("snapshot_at") == F.lit(at)), wh)
+        runs.append(merged.drop("ingestion_date").select(F.lit(run).alias("run"), "*"))
+    return reduce(DataFrame.union, runs)
+
+
 def run_zone_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate keys 1..n over the dimension's versions."""
     dim = run_zone_scd2_merge(spark, root)
@@ -408,6 +426,17 @@ WITH {ZONE_DIM_CTE}
 SELECT location_id, start_date, row_number() OVER (ORDER BY location_id, start_date)::BIGINT AS zone_sk FROM zone_dim
 """
 
+# Copies arrive in the order 1, 3, 5, 2, 4; each run sees those that have arrived.
+_ARRIVED = ["(1)", "(1, 3)", "(1, 3, 5)", "(1, 2, 3, 5)", "(1, 2, 3, 4, 5)"]
+ZONE_LATE_COPIES_SQL = " UNION ALL ".join(
+    f"""
+SELECT {run} AS run, location_id, borough, zone, service_zone, row_hash, start_date, end_date, is_current FROM (
+    WITH ranked AS (SELECT *, dense_rank() OVER (ORDER BY snapshot_at) AS copy FROM zone_lookup),
+    {zone_dim_sql(f"(SELECT * FROM ranked WHERE copy IN {ranks})")} SELECT * FROM zone_dim
+)"""
+    for run, ranks in enumerate(_ARRIVED, 1)
+)
+
 ZONE_REJECTS_SQL = f"""
 WITH {ZONE_DIM_CTE}
 SELECT snapshot_at, file_line, raw_id AS LocationID, 'bad_id' AS reason FROM typed WHERE id IS NULL

@@ -117,14 +117,17 @@ def bronze_sql(stamp: str) -> str:
     )
 
 
-# Accepted lookup lines per copy (cleaned, hashed, conflicts removed) and
-# the dimension replayed from them: a version starts wherever an id's hash
-# differs from its previous accepted hash, and ends where the next starts.
-ZONE_DIM_CTE = f"""
+def zone_dim_sql(lookup: str = "zone_lookup") -> str:
+    """CTEs that end in ``zone_dim``, the dimension after merging every copy in ``lookup``.
+
+    Lines are cleaned, hashed and freed of conflicts per copy.  A version starts wherever
+    an id's hash differs from its previous accepted hash, and ends where the next starts.
+    """
+    return f"""
 typed AS (
     SELECT snapshot_at, file_line, LocationID AS raw_id, {id_sql('LocationID')} AS id,
            {clean_sql('Borough')} AS b, {clean_sql('Zone')} AS z, {clean_sql('service_zone')} AS s
-    FROM (SELECT * REPLACE (nullif(Borough, '') AS Borough, nullif(Zone, '') AS Zone, nullif(service_zone, '') AS service_zone) FROM zone_lookup)
+    FROM (SELECT * REPLACE (nullif(Borough, '') AS Borough, nullif(Zone, '') AS Zone, nullif(service_zone, '') AS service_zone) FROM {lookup})
 ),
 hashed AS (
     SELECT *, sha256(concat_ws('||', CAST(id AS VARCHAR), b, z, s)) AS h FROM typed WHERE id IS NOT NULL
@@ -149,3 +152,6 @@ dim AS (
 zone_dim AS (
     SELECT *, end_date IS NULL AS is_current FROM dim
 )"""
+
+
+ZONE_DIM_CTE = zone_dim_sql()

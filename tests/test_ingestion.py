@@ -54,11 +54,16 @@ def test_landed_months(spark, paths, expected):
     assert _values(ingestion.landed_months(_listing(spark, paths))) == expected
 
 
-def test_month_spine(spark):
-    months = _values(ingestion.month_spine(spark, "2025-06", AS_OF))
-    assert months[0] == "2025-06" and months == sorted(months) and len(months) >= 6
-    assert all(len(x) == 7 for x in months) and months[-1] == "2025-12"
-    assert _values(ingestion.month_spine(spark, "2026-06", AS_OF)) == []
+@pytest.mark.parametrize(
+    "start, as_of, expected",
+    [
+        ("2023-11", dt.datetime(2024, 2, 29), ["2023-11", "2023-12", "2024-01", "2024-02"]),
+        ("2024-02", dt.datetime(2024, 2, 1), ["2024-02"]),
+        ("2024-03", dt.datetime(2024, 2, 29), []),
+    ],
+)
+def test_month_spine(spark, start, as_of, expected):
+    assert _values(ingestion.month_spine(spark, start, as_of)) == expected
 
 
 @pytest.mark.parametrize(
@@ -114,21 +119,27 @@ def test_ingest_lands_attempts_and_reports_failures(spark, tmp_root):
     assert all(not p.startswith("trips/_staging") for p in _values(listing))
 
 
-def test_single_file_landing_into_an_existing_folder(spark, tmp_root):
-    publisher, landing = os.path.join(tmp_root, "pub"), os.path.join(tmp_root, "landing")
-    _publisher(spark, publisher, ["2025-06"])
+@pytest.mark.parametrize("one_file", [False, True])
+def test_landing_into_an_existing_folder(spark, tmp_root, one_file):
+    _publisher(spark, tmp_root, ["2025-06"])
+    source = os.path.join(tmp_root, "publisher", "trip-data", "tripdata_2025-06.parquet")
     # A leftover partial upload already sits in the month folder.
-    os.makedirs(os.path.join(landing, "trips", "2025-06"))
-    open(os.path.join(landing, "trips", "2025-06", "tripdata.parquet.tmp"), "w").close()
-    for one_file in (False, True):
-        target = os.path.join(landing, f"run{int(one_file)}")
-        os.makedirs(os.path.join(target, "trips", "2025-06"))
-        ingestion.Landing(spark, target, one_file=one_file).land(
-            os.path.join(publisher, "publisher", "trip-data", "tripdata_2025-06.parquet"), "trips/2025-06/tripdata.parquet"
-        )
-        assert [tuple(r) for r in spark.read.parquet(os.path.join(target, "trips", "2025-06", "tripdata.parquet")).collect()] == [
-            (0, "2025-06")
-        ]
+    folder = os.path.join(tmp_root, "trips", "2025-06")
+    os.makedirs(folder)
+    open(os.path.join(folder, "tripdata.parquet.tmp"), "w").close()
+    ingestion.Landing(spark, tmp_root, one_file=one_file).land(source, m("2025-06"))
+    assert [tuple(r) for r in spark.read.parquet(folder if not one_file else os.path.join(tmp_root, m("2025-06"))).collect()] == [(0, "2025-06")]
+
+
+def test_landed_month_is_replaced_and_its_old_files_kept(spark, tmp_root):
+    _publisher(spark, tmp_root, ["2025-06", "2025-07"])
+    source = os.path.join(tmp_root, "publisher", "trip-data")
+    for release in ("2025-06", "2025-07"):
+        ingestion.Landing(spark, tmp_root).land(f"{source}/tripdata_{release}.parquet", m("2025-06"))
+    assert [r.m for r in spark.read.parquet(os.path.join(tmp_root, "trips", "2025-06")).collect()] == ["2025-07"]
+    (aside,) = os.listdir(os.path.join(tmp_root, "trips", "_replaced"))
+    assert [r.m for r in spark.read.parquet(os.path.join(tmp_root, "trips", "_replaced", aside)).collect()] == ["2025-06"]
+    assert _values(ingestion.landed_months(list_files(spark, tmp_root))) == ["2025-06"]
 
 
 def test_nothing_missing_gives_empty_run(spark, tmp_root):

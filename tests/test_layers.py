@@ -120,6 +120,18 @@ def test_merge_job_builds_then_merges_new_copies_and_reruns_as_no_op(spark):
     assert again == merged and sinks.committed_versions(spark, wh.path("silver.zone")) == versions
 
 
+@pytest.mark.parametrize("order", [[4, 3, 2, 1, 0], [2, 0, 4, 1, 3, 2]])
+def test_zone_copies_may_arrive_in_any_order(spark, order):
+    wh = jobs.Warehouse(os.path.join(spark.sparkContext.getCheckpointDir(), f"merge-order-{order[0]}"))
+    lookup = tables.zone_lookup(spark, data_dir("sf0.001"))
+    copies = sorted(r[0] for r in lookup.select("snapshot_at").distinct().collect())
+    for place in order:
+        merged = jobs.merge_zone_copies(lookup.where(F.col("snapshot_at") == F.lit(copies[place])), wh)
+    accepted, rejected = dimensions.split_source(lookup)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, dimensions.replay_dimension(accepted).collect()), key=str)
+    assert sorted(map(tuple, jobs.zone_rejects(spark, wh).collect()), key=str) == sorted(map(tuple, rejected.collect()), key=str)
+
+
 def test_gold_fact_keeps_every_silver_row(spark):
     root = data_dir("sf0.001")
     fact = jobs.run_gold_fact_trips(spark, root)
