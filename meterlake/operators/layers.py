@@ -158,3 +158,24 @@ def audit_partitions(bronze: DataFrame, silver: DataFrame, verify: str = "stamp"
         F.coalesce("s__rows", F.lit(0)).alias("silver_rows"),
         status.alias("status"),
     )
+
+
+def zone_week_lookups(fact: DataFrame) -> DataFrame:
+    """How many of the stored fact table's files a lookup of one pickup zone in one week must open.
+
+    A file is ruled out if the range of its zone ids or of its pickup times misses the
+    lookup.  One row per zone and week (by its Monday) with trips.  Files meet lookups by
+    zone id, so that only the few files around a zone are compared with its weeks.
+    """
+    week = F.to_date(F.date_trunc("week", "tpep_pickup_datetime"))
+    lookups = fact.groupBy("PULocationID", week.alias("week")).agg(F.count(F.lit(1)).alias("trips"))
+    files = fact.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min("PULocationID").alias("low"), F.max("PULocationID").alias("high"),
+        F.min("tpep_pickup_datetime").alias("first"), F.max("tpep_pickup_datetime").alias("last"),
+    )
+    files = files.checkpoint()
+    ranges = files.select(F.explode(F.sequence("low", "high")).alias("id"), "first", "last")
+    week_start = F.col("week").cast("timestamp")
+    overlap = (F.col("id") == F.col("PULocationID")) & (F.col("last") >= week_start) & (F.col("first") < week_start + F.expr("interval 7 days"))
+    opened = lookups.join(ranges, overlap).groupBy("PULocationID", "week", "trips").agg(F.count(F.lit(1)).alias("files_read"))
+    return opened.withColumn("files_total", F.lit(files.count()).cast("bigint"))

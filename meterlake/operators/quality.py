@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import folder_of, money_units, month_key, row_fingerprint, units_total
 from meterlake.operators.joins import broadcast_checked
-from meterlake.schemas import SOURCE_PATH, TRIP_COLUMNS
+from meterlake.schemas import SOURCE_PATH, TRIP_COLUMNS, TRIP_NOT_NULL
 
 ROW_IDENTITY = TRIP_COLUMNS + [SOURCE_PATH]
 ENDS = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
@@ -138,3 +138,22 @@ def month_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             units_total(F.sum(more * money_units("fare_amount"))).alias("fare_change"),
         )
     )
+
+
+def folder_checks(trips: DataFrame, most_percent: int = 5) -> DataFrame:
+    """Per landing folder, whether its trips may be released: few from other months and few without a declared field.
+
+    ``outside`` counts rows whose pickup month is not the folder's, ``null_violations``
+    rows without a declared non-null field; each may be ``most_percent`` of the rows.
+    """
+    folder, month = folder_of(SOURCE_PATH), month_key("tpep_pickup_datetime")
+    missing = F.lit(False)
+    for name in TRIP_NOT_NULL:
+        missing |= F.col(name).isNull()
+    counts = trips.groupBy(folder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(~F.coalesce(month == folder, F.lit(False))).alias("outside"),
+        F.count_if(missing).alias("null_violations"),
+    )
+    worst = F.greatest("outside", "null_violations")
+    return counts.withColumn("released", worst * 100 <= F.col("row_count") * most_percent)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterlake.functions.columns import month_key, nan_to_null
+from meterlake.functions.columns import money_units, month_key, nan_to_null, units_total
 from meterlake.operators.joins import broadcast_checked
 from meterlake.session import shared_root
 
@@ -162,3 +162,36 @@ def exact_medians(
     return values.groupBy(F.col("__g").alias(group)).agg(
         (F.sum(F.col("__value").cast("double")) / F.count(F.lit(1))).alias("median")
     )
+
+
+def month_summaries(trips: DataFrame) -> DataFrame:
+    """One row per pickup month: exact trips and fare, and mergeable sketches of the routes and the fares.
+
+    A route sketch takes 16 KB (standard error below 1 %); a fare sketch a few KB (rank
+    error below 0.5 %), whatever the number of trips.
+    """
+    fare = nan_to_null("fare_amount")
+    route = F.shiftleft(F.coalesce("PULocationID", F.lit(-1)).cast("bigint"), 32) + F.coalesce("DOLocationID", F.lit(-1))
+    return trips.groupBy(month_key("tpep_pickup_datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(money_units("fare_amount")).alias("fare_units"),
+        F.count(fare).alias("fares"),
+        F.hll_sketch_agg(route, 14).alias("routes"),
+        F.kll_sketch_agg_double(fare, 800).alias("fare_sketch"),
+    )
+
+
+def span_report(summaries: DataFrame) -> DataFrame:
+    """Trips, fare, routes served and median fare of every span of months, from ``month_summaries`` alone."""
+    months = F.array(*(F.lit(r["month"]) for r in summaries.select("month").collect()))  # one per month
+    spans = summaries.withColumn("first_month", F.explode(F.filter(months, lambda m: m <= F.col("month"))))
+    spans = spans.withColumn("last_month", F.explode(F.filter(months, lambda m: m >= F.col("month"))))
+    merged = spans.groupBy("first_month", "last_month").agg(
+        F.sum("trips").alias("trips"),
+        units_total(F.sum("fare_units")).alias("fare"),
+        F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("routes"),
+        F.sum("fares").alias("fares"),
+        F.kll_merge_agg_double(F.when(F.col("fares") > 0, F.col("fare_sketch"))).alias("fare_sketch"),
+    )
+    median = F.when(F.col("fares") > 0, F.kll_sketch_get_quantile_double("fare_sketch", F.lit(0.5)))
+    return merged.select("first_month", "last_month", "trips", "fare", "routes", median.alias("median_fare"))

@@ -24,9 +24,9 @@ from meterlake.functions.columns import folder_of
 from meterlake.operators import dimensions, layers
 from meterlake.operators.ingestion import LANDED_FILE_PATTERN
 from meterlake.operators.joins import broadcast_checked
-from meterlake.operators.quality import row_changes
+from meterlake.operators.quality import folder_checks, row_changes
 from meterlake.operators.sequence import consecutive_ids
-from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql, zone_dim_sql
+from meterlake.plans.sql import ZONE_DIM_CTE, bronze_sql, clean_sql, fingerprint_sql, folder_sql, id_sql, month_sql, zone_dim_sql
 from meterlake.schemas import (
     BRONZE_TRIP_SCHEMA,
     BRONZE_ZONE_SCHEMA,
@@ -231,6 +231,38 @@ def build_gold_fact(silver: DataFrame, dimension: DataFrame, wh: Warehouse) -> D
     return sinks.read_stored(spark, wh.path("gold.fact_trips"), FACT_TRIP_SCHEMA)
 
 
+def store_fact_by_zone(fact: DataFrame, wh: Warehouse, rows_per_file: int = 5_000_000, least_files: int = 100) -> DataFrame:
+    """Store the fact as ``gold.fact_trips_by_zone``, ordered by pickup zone and time across its files.
+
+    Each file then covers a short range of zones, or of a busy zone's time, so that the
+    files' own statistics rule out nearly all of them for one zone and week.
+    """
+    spark = fact.sparkSession
+    order, path = ["PULocationID", "tpep_pickup_datetime"], wh.path("gold.fact_trips_by_zone")
+    files = max(fact.count() // rows_per_file, least_files)
+    sinks.replace_table(fact.repartitionByRange(files, *order).sortWithinPartitions(*order), path, table="gold.fact_trips_by_zone")
+    return spark.read.schema(FACT_TRIP_SCHEMA).parquet(path)
+
+
+def release_checked_months(raw: DataFrame, wh: Warehouse, as_of=None) -> DataFrame:
+    """Let the landing folders that pass their checks into ``silver.trips`` and hold back the others whole.
+
+    The checks run before any row is written.  Held folders go to
+    ``quarantine.trip_months`` with the check they failed.  Returns one row per folder
+    with its counts, whether it was released and its rows now in silver.
+    """
+    spark = raw.sparkSession
+    checks = folder_checks(raw).checkpoint()
+    bronze = layers.bronze_trips(raw, as_of).withColumn("folder", F.concat_ws("-", *PARTITIONS))
+    held = checks.where("not released").select("folder", F.when(F.col("outside") >= F.col("null_violations"), "outside").otherwise("null_violations").alias("failed"))
+    held_rows = bronze.join(broadcast_checked(held), "folder")
+    sinks.replace_table(held_rows.hint("rebalance", *PARTITIONS), wh.path("quarantine.trip_months"), PARTITIONS, table="quarantine.trip_months")
+    released = bronze.join(broadcast_checked(checks.where("released").select("folder")), "folder", "left_semi").drop("folder")
+    silver = refresh_silver_trips(released, wh)
+    stored = silver.groupBy(F.concat_ws("-", *PARTITIONS).alias("folder")).agg(F.count(F.lit(1)).alias("silver_rows"))
+    return checks.join(stored, "folder", "left").withColumn("silver_rows", F.coalesce("silver_rows", F.lit(0)))
+
+
 def refresh_gold_fact(silver: DataFrame, dimension: DataFrame, wh: Warehouse) -> DataFrame:
     """Bring ``gold.fact_trips`` up to date with silver and the dimension.
 
@@ -343,6 +375,16 @@ def run_gold_fact_trips(spark: SparkSession, root: str) -> DataFrame:
     return build_gold_fact(silver, dim, wh)
 
 
+def run_gold_fact_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Files that a lookup of one pickup zone in one week opens in the fact table ordered by zone."""
+    return layers.zone_week_lookups(store_fact_by_zone(run_gold_fact_trips(spark, root), _warehouse(spark, "fact-layout")))
+
+
+def run_checked_month_release(spark: SparkSession, root: str) -> DataFrame:
+    """Landing folders with their checks, and the rows let into silver."""
+    return release_checked_months(tables.trip_records(spark, root), _warehouse(spark, "checked-release"), AS_OF)
+
+
 # Stamp of the bronze table a month reload starts from.
 EARLIER_LOAD = datetime(2026, 11, 15, tzinfo=timezone.utc)
 RELOAD_FOLDER = "2025-11"
@@ -473,3 +515,14 @@ UNION ALL SELECT 'bronze.zone', count(*) FROM ({_LATEST})
 UNION ALL SELECT 'silver.trips', count(*) FROM trip_records
 UNION ALL SELECT 'silver.zone', count(*) FROM ({_LATEST})
 """
+
+CHECKED_MONTH_RELEASE_SQL = f"""
+SELECT *, outside * 20 <= row_count AND null_violations * 20 <= row_count AS released,
+       CASE WHEN outside * 20 <= row_count AND null_violations * 20 <= row_count THEN row_count ELSE 0 END AS silver_rows
+FROM (
+    SELECT {folder_sql('source_path')} AS folder, count(*)::BIGINT AS row_count,
+           count(*) FILTER ({month_sql('tpep_pickup_datetime')} <> {folder_sql('source_path')})::BIGINT AS outside,
+           count(*) FILTER (VendorID IS NULL OR RatecodeID IS NULL OR PULocationID IS NULL OR DOLocationID IS NULL)::BIGINT AS null_violations
+    FROM trip_records GROUP BY 1
+)
+"""

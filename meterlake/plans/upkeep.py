@@ -1,10 +1,12 @@
-"""Borough and month totals that follow added and replaced months without totalling all trips again.
+"""Reports from stored sums and sketches instead of all trips.
 
-The trips of each landing folder are stored as exact partial sums per pickup zone and
+Borough and month totals follow added and replaced months.  The trips of each landing folder are stored as exact partial sums per pickup zone and
 month, one partition a folder.  A month that arrives or is replaced rewrites its own
 partition from its own rows; the totals are then added up from the partial sums, a few
 hundred rows a folder.  So updates may come in any order and be repeated, and totals
 follow the boroughs that the zones have now.
+
+Reports on any span of months merge one stored summary per month.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import folder_of
-from meterlake.operators import analytics, dimensions
+from meterlake.operators import analytics, dimensions, sketches
 from meterlake.plans.layers import Warehouse
 from meterlake.plans.sql import folder_sql, money_sql, month_sql, zone_dim_sql
 from meterlake.schemas import SOURCE_PATH
@@ -64,6 +66,14 @@ def run_report_totals_upkeep(spark: SparkSession, root: str) -> DataFrame:
     return totals
 
 
+def run_any_period_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, fare, routes and median fare of every span of months, from one stored summary per month."""
+    path = Warehouse(new_run_folder(spark, "month-summaries")).path("report.month_summaries")
+    summaries = sketches.month_summaries(tables.trip_records(spark, root))
+    sinks.replace_table(summaries.coalesce(1), path, table="report.month_summaries")
+    return sketches.span_report(sinks.read_stored(spark, path, summaries.schema))
+
+
 REPORT_TOTALS_UPKEEP_SQL = f"""
 WITH {zone_dim_sql()},
 newest AS (

@@ -140,6 +140,31 @@ def test_gold_fact_keeps_every_silver_row(spark):
     assert keyed.select("PULocationID", "zone_sk").distinct().groupBy("PULocationID").count().where("count > 1").count() == 0
 
 
+def test_fact_ordered_by_zone_opens_few_files(spark):
+    root = data_dir("sf0.01")
+    lookups = jobs.run_gold_fact_layout(spark, root)
+    trips, read, total, files = lookups.agg(F.sum("trips"), F.sum("files_read"), F.sum("files_total"), F.max("files_total")).first()
+    assert trips == tables.trip_records(spark, root).count()
+    assert files <= 200 and read < total / 10
+    assert lookups.where("files_read < 1").count() == 0
+
+
+def test_held_month_is_kept_apart_until_it_passes(spark):
+    wh = jobs.Warehouse(os.path.join(spark.sparkContext.getCheckpointDir(), "held-month"))
+    rows = [(1, 1, 1, 1, dt.datetime(2026, month, 3), f"trips/2026-{month:02d}/a.parquet") for month in (1, 2) for _ in range(20)]
+    late = [(1, 1, 1, 1, dt.datetime(2026, 1, 3), "trips/2026-02/a.parquet")] * 2
+    schema = "VendorID int, RatecodeID bigint, PULocationID int, DOLocationID int, tpep_pickup_datetime timestamp, source_path string"
+
+    def run(trips):
+        return {r.folder: (r.released, r.silver_rows) for r in jobs.release_checked_months(spark.createDataFrame(trips, schema), wh).collect()}
+
+    assert run(rows + late) == {"2026-01": (True, 20), "2026-02": (False, 0)}
+    held = spark.table("quarantine.trip_months")
+    assert {(r.folder, r.failed) for r in held.collect()} == {("2026-02", "outside")} and held.count() == 22
+    assert run(rows + late[:1]) == {"2026-01": (True, 20), "2026-02": (True, 21)}
+    assert spark.table("quarantine.trip_months").count() == 0
+
+
 def test_later_writes_are_visible_through_the_name_after_a_refresh(spark, tmp_root):
     path = os.path.join(tmp_root, "t2")
     sinks.replace_table(_kv(spark, [("2025", "06", 1)]), path, ["year", "month"], table="testdb.kv2")
