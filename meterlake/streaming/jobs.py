@@ -66,7 +66,7 @@ def start_bronze_append(bronze: DataFrame, table_path: str, checkpoint: str, ava
     both.  A batch that is run again after a stop adds only what is still missing,
     on any number of cores.
     """
-    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, qualified_path(bronze.sparkSession, checkpoint)).hex[:12]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.add_files_once(batch, table_path, ["year", "month"], f"stream-{stream}-{batch_id}")
