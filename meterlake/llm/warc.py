@@ -101,17 +101,23 @@ def decode_record(content: bytes) -> Record:
 
 
 def _member(file: BinaryIO, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the record that starts at this byte; None if none does."""
+    """Content and end of the record that starts at this byte; None if none does.
+
+    Raises ValueError if a record starts here but is damaged or cut short.
+    """
     file.seek(start)
     unpacker, content, read = zlib.decompressobj(wbits=31), bytearray(), 0
     while not unpacker.eof:
         part = file.read(READ_BYTES if content else 1 << 14)
         read += len(part)
+        broken = not part
         try:
             content += unpacker.decompress(part)
         except zlib.error:
-            return None
-        if not part or not content.startswith(VERSION[: len(content)]):
+            broken = True
+        if broken and content.startswith(VERSION):
+            raise ValueError(f"damaged record at byte {start}")
+        if broken or not content.startswith(VERSION[: len(content)]):
             return None
     return bytes(content), start + read - len(unpacker.unused_data)
 
@@ -172,8 +178,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
 
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``
     and ``payload_bytes`` of the full payload, and ``payload``, null for revisits.
-    Bytes that belong to no record are passed over; a payload that does not match
-    its digest is an error.
+    Bytes that belong to no record are passed over; a record that is damaged after its
+    start, or whose payload does not match its digest, is an error.  Each range of
+    ``range_bytes`` is a task of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +200,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start")
     ranges = archives.where("length > 0").select("path", "length", starts)
     ranges = ranges.select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(run, RECORDS)
+    # Ranges are tiny rows, which Spark would otherwise hand to a single task.
+    return ranges.repartition(max(ranges.count(), 1)).mapInArrow(run, RECORDS)
 
 
 def _batch(records: list[Record]) -> pa.RecordBatch:

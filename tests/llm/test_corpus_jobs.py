@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import random
 import re
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from meterlake.llm import (
     decontamination,
@@ -241,6 +243,21 @@ def test_url_templates_tell_deep_branches_apart(spark):
     assert {(r.template, r.verdict) for r in judged} == {("/x/y/z/shop/*", "block"), ("/x/y/z/news/*", "allow")}
 
 
+def test_one_archive_is_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(i, None, hashlib.sha512(b"%d" % i).hexdigest() * 20) for i in range(200)], "page_id bigint, url string, html string")
+    archives = warc.write_archives(pages.coalesce(1), new_run_folder(spark, "warc")).orderBy("length").limit(1)
+    read = warc.read_archives(archives, archives.first().length // 5 + 1)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("kept", [b"", b"tail"])
+def test_damaged_record_is_an_error(kept):
+    record = warc.encode_record(1, "http://a", b"made up for the test" * 50, "A" * 32, None)
+    broken = record[: len(record) // 2] + kept
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.records_in_range(io.BytesIO(b"noise" + warc.MAGIC + broken), 0, len(broken) + 8))
+
+
 @pytest.mark.parametrize("range_bytes", [97, 5_000, 1 << 25])
 def test_warc_round_trip(spark, range_bytes):
     pages = [(i, f"http://a/{i}%20 é\r\n", "<p>same</p>" if i % 3 == 0 else f"<p>{i}é</p>" * i) for i in range(60)]
