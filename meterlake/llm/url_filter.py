@@ -1,22 +1,22 @@
 """Allow or block pages by URL: listed rules first, then what a host's path templates say.
 
-The paths of each host form a tree.  A segment that many pages share stays as it is;
-all others under the same parent become a wildcard, so ``/en/4819`` and ``/en/12``
-are both ``/en/*``.  Pages that a rule decides serve as labels.  Templates whose share
-of allowed pages does not differ from that of the rest of the host are merged, and a
-template is rejected if its smoothed share of allowed pages is below one half.
+A segment that many of a host's pages share at the same depth stays as it is; all others
+become a wildcard, so ``/en/4819`` and ``/en/12`` are both ``/en/*``.  The templates of a
+host form a tree.  Pages that a rule decides serve as labels.  Branches of one parent whose
+shares of allowed pages do not differ are merged, and a template is rejected if its share,
+smoothed by that of the branch above, is below one half.
 """
 
 from __future__ import annotations
 
 import string
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 COMMON_PAGES = 5
-COMMON_SHARE = 0.05
+COMMON_SHARE = 0.01
 PRIOR_PAGES = 4.0
 DIFFERENT = 1.96
 ALLOW_FROM = 0.5
@@ -41,43 +41,57 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _segments(path: str) -> Column:
+    return F.filter(F.split(path, "/"), lambda segment: segment != "")
+
+
 def _templates(pages: DataFrame) -> DataFrame:
     """``pages`` with the ``template`` of their path, which has as many segments as the path.
 
-    The tree grows until too few pages go on below any template to share a segment.
+    At each depth a host has at most ``1 / COMMON_SHARE`` common segments, so they travel with the host.
     """
-    pages = pages.withColumn("template", F.lit("")).withColumn("segments", F.expr("filter(split(path, '/'), s -> s <> '')"))
-    for depth in count():
-        pages = pages.withColumn("segment", F.get("segments", F.lit(depth)))
-        counts = pages.where("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-        totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        if totals.where(F.col("total") >= COMMON_PAGES).isEmpty():
-            break
-        common = counts.where(F.col("n") >= COMMON_PAGES).join(totals, ["host", "template"])
-        common = common.where(F.col("n") >= COMMON_SHARE * F.col("total")).select("host", "template", "segment", F.lit(True).alias("common"))
-        pages = pages.join(common, ["host", "template", "segment"], "left")
-        step = F.when(F.col("common"), F.col("segment")).otherwise("*")
-        longer = F.when(F.col("segment").isNotNull(), F.concat("template", F.lit("/"), step)).otherwise(F.col("template"))
-        pages = pages.withColumn("template", longer).drop("common", "segment").checkpoint()
-    rest = F.repeat(F.lit("/*"), F.size("segments") - depth)
-    return pages.withColumn("template", F.concat("template", rest)).drop("segments", "segment")
+    pages = pages.withColumn("segments", _segments("path"))
+    counts = pages.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
+    totals = counts.groupBy("host", "depth").agg(F.sum("n").alias("total"))
+    common = counts.where(F.col("n") >= COMMON_PAGES).join(totals, ["host", "depth"]).where(F.col("n") >= COMMON_SHARE * F.col("total"))
+    levels = common.groupBy("host", "depth").agg(F.collect_list("segment").alias("names"))
+    kept = levels.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("depth", "names"))).alias("kept"))
+    steps = F.transform("segments", lambda s, i: F.when(F.array_contains(F.element_at("kept", i), s), s).otherwise("*"))
+    template = F.concat_ws("", F.transform(steps, lambda s: F.concat(F.lit("/"), s)))
+    return pages.join(kept, "host", "left").withColumn("template", template).drop("segments", "kept")
 
 
 def _purities(pages: DataFrame) -> DataFrame:
-    """Smoothed share of allowed pages per host and template, after merging templates that do not differ."""
+    """Smoothed share of allowed pages per host and template, down the tree from the host.
+
+    Every branch starts from its parent's share and moves towards that of its own listed
+    pages, or of all siblings that do not differ from the others.  A branch without
+    listed pages keeps its parent's share.
+    """
     counts = pages.groupBy("host", "template").agg(F.count("allowed").alias("n"), F.coalesce(F.sum("allowed"), F.lit(0)).alias("good"))
-    whole = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     good, n = counts.agg(F.sum("good"), F.sum("n")).first()
     prior = ((good or 0) + 1) / ((n or 0) + 2)
-    rest_n, rest_good = F.col("host_n") - F.col("n"), F.col("host_good") - F.col("good")
-    share = F.try_divide("host_good", "host_n")
+    steps = counts.withColumn("steps", _segments("template"))
+    steps = steps.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("steps"))))
+    parent = F.slice("steps", F.lit(1), F.greatest(F.col("depth") - 1, F.lit(0)))
+    steps = steps.withColumn("branch", F.xxhash64(F.slice("steps", F.lit(1), F.col("depth")))).withColumn("parent", F.xxhash64(parent)).drop("steps")
+
+    # A parent has at most one branch for each common segment, and one for all others.
+    siblings = Window.partitionBy("host", "depth", "parent")
+    branches = steps.groupBy("host", "depth", "parent", "branch").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    branches = branches.withColumn("all_n", F.sum("n").over(siblings)).withColumn("all_good", F.sum("good").over(siblings))
+    rest_n, rest_good = F.col("all_n") - F.col("n"), F.col("all_good") - F.col("good")
+    share = F.try_divide("all_good", "all_n")
     spread = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "n") + F.try_divide(F.lit(1), rest_n)))
-    differs = F.abs(F.try_divide("good", "n") - F.try_divide(rest_good, rest_n)) > DIFFERENT * spread  # null without pages to compare
-    judged = counts.join(whole, "host").withColumn("own", F.coalesce(differs, F.lit(False)))
-    merged = judged.where("not own").groupBy("host").agg(F.sum("n").alias("merged_n"), F.sum("good").alias("merged_good"))
-    judged = judged.join(merged, "host", "left")
-    n, good = (F.when(F.col("own"), F.col(c)).otherwise(F.col(f"merged_{c}")) for c in ("n", "good"))
-    return judged.select("host", "template", ((good + PRIOR_PAGES * prior) / (n + PRIOR_PAGES)).alias("purity"))
+    alike = F.abs(F.try_divide("good", "n") - F.try_divide(rest_good, rest_n)) <= DIFFERENT * spread  # null without pages to compare
+    branches = branches.withColumn("alike", F.coalesce(alike, F.lit(False)))
+    n, good = (F.when(F.col("alike"), F.sum(F.when(F.col("alike"), F.col(c))).over(siblings)).otherwise(F.col(c)) for c in ("n", "good"))
+    branches = branches.select("host", "depth", "branch", n.alias("n"), good.alias("good"))
+
+    down = steps.select("host", "template", "depth", "branch").join(branches, ["host", "depth", "branch"])
+    down = down.groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("depth", "n", "good"))).alias("down"))
+    purity = F.aggregate("down", F.lit(prior), lambda share, at: (at["good"] + PRIOR_PAGES * share) / (at["n"] + PRIOR_PAGES))
+    return down.select("host", "template", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -85,9 +99,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``rules`` maps a domain with a path start to ``allow`` or ``block``; the longest
     that fits decides.  Other pages are allowed if their template's ``purity`` is one
-    half or more; hosts without any listed page have the purity of all listed pages.
-    A null URL, or one without ``://``, has an empty host and path and is judged the
-    same way.  Only ``page_id`` and ``url`` are read.
+    half or more; templates without listed pages have the purity of the branch above, and
+    hosts without any that of all listed pages.  A null URL, or one without ``://``, has an
+    empty host and path and is judged the same way.  Repeated pages count and are returned
+    as often as they occur.  Only ``page_id`` and ``url`` are read.
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", "url").select("page_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
@@ -95,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ruling = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruling = F.when(F.col("rule") == rule, verdict).otherwise(ruling)
-    found = _templates(listed.withColumn("ruling", ruling).withColumn("allowed", (F.col("ruling") == "allow").cast("int")))
+    found = _templates(listed.withColumn("ruling", ruling).withColumn("allowed", (F.col("ruling") == "allow").cast("int"))).checkpoint()
     by_method = F.when(F.col("purity") >= ALLOW_FROM, "allow").otherwise("block")
     judged = found.join(_purities(found), ["host", "template"])
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruling", by_method).alias("verdict"), "template", "purity")

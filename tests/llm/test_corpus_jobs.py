@@ -243,6 +243,66 @@ def test_url_templates_tell_deep_branches_apart(spark):
     assert {(r.template, r.verdict) for r in judged} == {("/x/y/z/shop/*", "block"), ("/x/y/z/news/*", "allow")}
 
 
+def test_url_branches_without_rules_follow_the_branch_above(spark):
+    urls = [f"http://a.com/{part}/{age}/{i}" for part in ("shop", "news") for age in ("old", "new") for i in range(60)]
+    trap = "http://a.com/news/" + "again/" * 3_000
+    pages = spark.createDataFrame(list(enumerate([*urls, *[trap] * 6, *urls[:3]])), "page_id bigint, url string")
+    judged = url_filter.judge_urls(pages, {"a.com/shop/old/": "block", "a.com/news/old/": "allow"}).where("rule is null").collect()
+    assert len(judged) == 126
+    assert {(r.path.split("/")[1], r.verdict) for r in judged} == {("shop", "block"), ("news", "allow")}
+
+
+def plain_purities(paths, allowed):
+    """Purity of each path of one host, by a walk down a tree of nested groups; ``allowed`` is None without a rule."""
+    split = [[s for s in path.split("/") if s] for path in paths]
+    seen = Counter((i, s) for segments in split for i, s in enumerate(segments))
+    deep = Counter(i for segments in split for i in range(len(segments)))
+    steps = [tuple(s if seen[i, s] >= 5 and seen[i, s] >= 0.01 * deep[i] else "*" for i, s in enumerate(segments)) for segments in split]
+    known = [a for a in allowed if a is not None]
+    purities = {}
+
+    def listed(rows):
+        found = [allowed[r] for r in rows if allowed[r] is not None]
+        return len(found), sum(found)
+
+    def differ(a, b):
+        if not a[0] or not b[0]:
+            return True
+        share = (a[1] + b[1]) / (a[0] + b[0])
+        return abs(a[1] / a[0] - b[1] / b[0]) > 1.96 * (share * (1 - share) * (1 / a[0] + 1 / b[0])) ** 0.5
+
+    def walk(branches, depth, above):
+        alike = []
+        for name, rows in branches.items():
+            others = [r for other, more in branches.items() if other != name for r in more]
+            if not differ(listed(rows), listed(others)):
+                alike.append(name)
+        for name, rows in branches.items():
+            n, good = listed([r for other in alike for r in branches[other]] if name in alike else rows)
+            share = (good + 4 * above) / (n + 4)
+            below = defaultdict(list)
+            for r in rows:
+                if len(steps[r]) == depth:
+                    purities[r] = share
+                else:
+                    below[steps[r][depth]].append(r)
+            walk(below, depth + 1, share)
+
+    walk({"": range(len(paths))}, 0, (sum(known) + 1) / (len(known) + 2))
+    return purities
+
+
+def test_url_purities_match_a_walk_down_the_tree(spark):
+    pick = random.Random(8)
+    paths = ["".join(f"/{pick.choice(['a', 'b', 'c', str(i), ''])}" for _ in range(pick.randrange(5))) for i in range(400)]
+    rules = {"x.com/a/b": "allow", "x.com/b/a": "block", "x.com/c": "allow", "x.com/c/b": "block", "x.com/a/a/c": "block"}
+    pages = spark.createDataFrame([(i, f"http://x.com{p}") for i, p in enumerate(paths)], "page_id bigint, url string")
+    judged = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    allowed = [None if judged[i].rule is None else rules[judged[i].rule] == "allow" for i in range(len(paths))]
+    for i, purity in plain_purities(paths, allowed).items():
+        assert judged[i].purity == pytest.approx(purity), paths[i]
+
+
 def test_one_archive_is_read_by_several_tasks(spark):
     pages = spark.createDataFrame([(i, None, hashlib.sha512(b"%d" % i).hexdigest() * 20) for i in range(200)], "page_id bigint, url string, html string")
     archives = warc.write_archives(pages.coalesce(1), new_run_folder(spark, "warc")).orderBy("length").limit(1)
