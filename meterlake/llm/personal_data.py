@@ -30,12 +30,22 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-SECRET_WORDS = "token|secret|password|passwd|pwd|key|apikey|auth|bearer|credential|credentials"
+# Words for secrets that end the names of settings, in the languages such texts come in.
+SECRET_WORDS = "|".join((
+    "token|secret|password|passwd|passphrase|passcode|pwd|pass|key|apikey|auth|bearer|credential|credentials",
+    "passwort|kennwort|schlüssel|geheimnis|zugangscode",
+    "mot de passe|motdepasse|clé|jeton",
+    "contraseña|contrasena|clave|secreto",
+    "senha|chave|segredo|chiave|segreto|wachtwoord|sleutel|hasło|şifre|parola|пароль|ключ",
+    "密码|密碼|密钥|口令|パスワード|비밀번호",
+))
 # A value without quotes ends at a blank or a script that is written without blanks; closing marks stay outside.
-_ASSIGN = r"[\"'`\])]{0,3}[\x20\t]{0,9}(?::=|=>|==|[=:])[\x20\t]{0,9}"
-_NAMED = rf"(?i:{SECRET_WORDS}){_ASSIGN}"
+_ASSIGN = r"[\"'`\])]{0,3}[\x20\t]{0,9}(?::=|=>|==|[=:：])[\x20\t]{0,9}"
+_NAMED = rf"(?iu:{SECRET_WORDS}){_ASSIGN}"
 _BARE = r"[!-~\u00C0-\u024F]*[!-~\u00C0-\u024F&&[^.,;:)\]}>\"'`]]"
-ASSIGNED = rf"""(?<![A-Za-z]){_NAMED}(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|(?!""|'')["']?{_BARE})"""
+# A name's last word starts after anything but a letter, at a change of case, or anywhere in scripts without blanks.
+_WORD_START = r"(?:(?<!\p{L})|(?<=\p{Ll})(?=\p{Lu})|(?=[\p{IsHan}\p{IsKatakana}\p{IsHangul}]))"
+ASSIGNED = rf"""{_WORD_START}{_NAMED}(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|(?!""|'')["']?{_BARE})"""
 # Letters and digits joined by marks that keys and encodings use, unless a secret word in them names what follows.
 _RUN = "[A-Za-z0-9+/_.-]"
 LONG = rf"(?<![A-Za-z0-9])(?={_RUN}{{20}})(?!{_RUN}{{0,60}}?{_NAMED}\S)[A-Za-z0-9+/]{_RUN}*[A-Za-z0-9+/](?:={{1,2}}(?![A-Za-z0-9]))?"
@@ -131,7 +141,7 @@ def _candidates(text: Column) -> Column:
         value, named, lead = m["value"], m["name"] != "", F.lower(m["lead"])
         count = F.length(_digits(value))
         quoted = F.when(named, m["opened"].rlike("^[\"']")).otherwise(lead.rlike("[\"']$")) & after.rlike("^[\"']")
-        prose = m["name"].rlike(":\\s*$") & ~quoted & value.rlike(PROSE)  # as in "the key: patience"
+        prose = m["name"].rlike("[:：]\\s*$") & ~quoted & value.rlike(PROSE)  # as in "the key: patience"
         fields = {
             "size": F.length(value),
             "likely": named | (F.length(value) >= 20) & (count > 0) & value.rlike("[A-Za-z]"),
@@ -207,7 +217,7 @@ def personal_data(text: Column, classifier: Classifier) -> Column:
     """
     secrets = F.filter(_candidates(text), classifier.accepts)
     kinds = [_of_kind(no, spans) for no, spans in enumerate([*_base(text), secrets])]
-    return F.when(text.rlike("[0-9@=:]"), F.concat(*kinds)).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>"))
+    return F.when(text.rlike("[0-9@=:：]"), F.concat(*kinds)).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -204,6 +204,12 @@ def test_secrets_of_any_form_are_masked(spark):
         ("api key: 550e8400-e29b-41d4-a716-446655440000, thanks", "api key: <secret>, thanks"),
         ('password = "Summer2024!x9"', 'password = "<secret>"'),
         ('{"password": "hunter", "user": "bob"}', '{"password": "<secret>", "user": "bob"}'),
+        ('dbPassword = "Summer2024!x9"', 'dbPassword = "<secret>"'),
+        ('accessToken: "abc123XYZ"', 'accessToken: "<secret>"'),
+        ("Passwort: Sommer2024!x9", "Passwort: <secret>"),
+        ("su contraseña: Verano2024!x9", "su contraseña: <secret>"),
+        ("您的密码：Xia2024!x9", "您的密码：<secret>"),
+        ("La clave: paciencia y tiempo", "La clave: paciencia y tiempo"),
         ("the key: patience and time", "the key: patience and time"),
         ("monkey = banana", "monkey = banana"),
     ]
