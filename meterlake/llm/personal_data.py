@@ -41,14 +41,15 @@ SECRET_WORDS = "|".join((
 ))
 # A value without quotes ends at a blank or a script that is written without blanks; closing marks stay outside.
 _ASSIGN = r"[\"'`\])]{0,3}[\x20\t]{0,9}(?::=|=>|==|[=:：])[\x20\t]{0,9}"
-_NAMED = rf"(?iu:{SECRET_WORDS}){_ASSIGN}"
-_BARE = r"[!-~\u00C0-\u024F]*[!-~\u00C0-\u024F&&[^.,;:)\]}>\"'`]]"
 # A name's last word starts after anything but a letter, at a change of case, or anywhere in scripts without blanks.
 _WORD_START = r"(?:(?<!\p{L})|(?<=\p{Ll})(?=\p{Lu})|(?=[\p{IsHan}\p{IsKatakana}\p{IsHangul}]))"
-ASSIGNED = rf"""{_WORD_START}{_NAMED}(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|(?!""|'')["']?{_BARE})"""
+# Names are looked up backwards from the few assignments, so the list of words costs little.
+_NAMED = rf"(?={_ASSIGN})(?<={_WORD_START}(?iu:{SECRET_WORDS})){_ASSIGN}"
+_BARE = r"[!-~\u00C0-\u024F]*[!-~\u00C0-\u024F&&[^.,;:)\]}>\"'`]]"
+ASSIGNED = rf"""{_NAMED}(?:"[^"\r\n]++(?=")|'[^'\r\n]++(?=')|(?!""|'')["']?{_BARE})"""
 # Letters and digits joined by marks that keys and encodings use, unless a secret word in them names what follows.
 _RUN = "[A-Za-z0-9+/_.-]"
-LONG = rf"(?<![A-Za-z0-9])(?={_RUN}{{20}})(?!{_RUN}{{0,60}}?{_NAMED}\S)[A-Za-z0-9+/]{_RUN}*[A-Za-z0-9+/](?:={{1,2}}(?![A-Za-z0-9]))?"
+LONG = rf"(?<![A-Za-z0-9])(?={_RUN}{{20}})(?!{_RUN}{{0,80}}?{_NAMED}\S)[A-Za-z0-9+/]{_RUN}*[A-Za-z0-9+/](?:={{1,2}}(?![A-Za-z0-9]))?"
 CANDIDATE = f"{ASSIGNED}|{LONG}"
 # Known forms as a part of their own, or both cases and digits throughout.
 SHAPES = (
@@ -132,16 +133,16 @@ def _candidates(text: Column) -> Column:
     """Values assigned to secret words, and long mixed strings, with the features to judge them by."""
 
     def describe(match: Column, before: Column, after: Column) -> dict[str, Column]:
-        name = F.regexp_extract(match, f"^{_NAMED}", 0)
-        opened = F.substring(match, F.length(name) + 1, F.length(match))
-        value = F.when(name != "", F.regexp_replace(opened, "^[\"']", "")).otherwise(match)
-        return {"fields": _let(F.struct(value.alias("value"), name.alias("name"), F.right(before, F.lit(40)).alias("lead"), opened.alias("opened")), lambda m: judge(m, after))}
+        sign = F.regexp_extract(match, f"^{_ASSIGN}", 0)
+        opened = F.substring(match, F.length(sign) + 1, F.length(match))
+        value = F.when(sign != "", F.regexp_replace(opened, "^[\"']", "")).otherwise(match)
+        return {"fields": _let(F.struct(value.alias("value"), sign.alias("sign"), F.right(before, F.lit(40)).alias("lead"), opened.alias("opened")), lambda m: judge(m, after))}
 
     def judge(m: Column, after: Column) -> Column:
-        value, named, lead = m["value"], m["name"] != "", F.lower(m["lead"])
+        value, named, lead = m["value"], m["sign"] != "", F.lower(m["lead"])
         count = F.length(_digits(value))
         quoted = F.when(named, m["opened"].rlike("^[\"']")).otherwise(lead.rlike("[\"']$")) & after.rlike("^[\"']")
-        prose = m["name"].rlike("[:：]\\s*$") & ~quoted & value.rlike(PROSE)  # as in "the key: patience"
+        prose = m["sign"].rlike("[:：]\\s*$") & ~quoted & value.rlike(PROSE)  # as in "the key: patience"
         fields = {
             "size": F.length(value),
             "likely": named | (F.length(value) >= 20) & (count > 0) & value.rlike("[A-Za-z]"),
