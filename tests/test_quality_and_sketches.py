@@ -141,3 +141,10 @@ def test_exact_medians_on_extreme_values(spark):
     df = spark.createDataFrame(rows, "g string, v long")
     got = sketches.exact_medians(df, "g", "v", buckets=8, max_band=2).collect()
     assert [(r.g, r.median) for r in got] == [("w", 3.0)]
+
+
+def test_whole_rows_are_shuffled_only_where_a_hash_repeats(spark):
+    trips = _trip(spark, [(5.0, 0.0, "a"), (5.0, 0.0, "a"), (5.0, -0.0, "a"), (NAN, 0.0, "a"), (NAN, 0.0, "a"), (None, 0.0, "b"), (None, 0.0, "b"), (7.0, 0.0, "b")])
+    few, all_rows = quality.dedup_rows(trips), quality.dedup_rows(trips, most_repeated=0)
+    found = [sorted(str(tuple(r)) for r in rows.collect()) for rows in (few, all_rows)]
+    assert found[0] == found[1] and len(found[0]) == 5
