@@ -31,6 +31,10 @@ from meterlake.sources import sinks
 from meterlake.sources.landing import qualified_path
 
 
+# Tasks that look up a batch's files; by default Spark starts one for every file.
+LISTING_TASKS = 32
+
+
 def trip_file_stream(
     spark: SparkSession,
     landing_glob: str,
@@ -40,10 +44,12 @@ def trip_file_stream(
 ) -> DataFrame:
     """Trip rows of landing files matching ``landing_glob`` as they arrive, with their file path.
 
-    With ``landing_root`` the path is relative to it, as in the landing listing.
+    A glob of month folders is listed folder by folder; one of files costs a look at every
+    file for each batch.  With ``landing_root`` the path is relative to it, as in the landing listing.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schema)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(landing_glob)

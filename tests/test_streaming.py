@@ -41,6 +41,15 @@ def _run(query):
     query.awaitTermination()
 
 
+def test_a_stream_of_month_folders_takes_their_parquet_files(spark, tmp_root):
+    landing, out, cp = (os.path.join(tmp_root, x) for x in ("landing", "out", "cp"))
+    _land(spark, landing, "trips/2025-06/a.parquet", _rows(spark, [(dt.datetime(2025, 6, 3, 10), 1, 5.0)]))
+    with open(os.path.join(landing, "trips", "2025-06", "notes.txt"), "w") as notes:
+        notes.write("not a trip file")
+    _run(jobs.start_append(jobs.trip_file_stream(spark, os.path.join(landing, "trips", "*"), landing), out, cp))
+    assert [r.source_path for r in spark.read.parquet(out).collect()] == ["trips/2025-06/a.parquet"]
+
+
 def test_bronze_stream_appends_each_file_once_across_restarts(spark, tmp_root):
     landing, out, cp = (os.path.join(tmp_root, x) for x in ("landing", "bronze", "cp"))
     glob = os.path.join(landing, "trips", "*", "*.parquet")
