@@ -36,6 +36,21 @@ def test_replace_and_append(spark, tmp_root):
     assert [r.v for r in spark.read.parquet(path).collect()] == [5]
 
 
+def test_layer_files_are_compressed_with_zstd(spark, tmp_root):
+    path = os.path.join(tmp_root, "t")
+    sinks.append_rows(_kv(spark, [("2025", "06", 1)]), path)
+    assert {name.split(".", 1)[1] for name in os.listdir(path) if name.startswith("part-")} == {"zstd.parquet"}
+
+
+def test_bronze_rows_are_written_without_a_shuffle(spark, tmp_root, monkeypatch):
+    written, replace = [], sinks.replace_table
+    monkeypatch.setattr(sinks, "replace_table", lambda df, *a, **k: (written.append(df), replace(df, *a, **k)))
+    raw = spark.createDataFrame([(1, f"trips/2026-0{m}/a.parquet") for m in (1, 2)], "VendorID int, source_path string")
+    bronze = jobs.load_bronze_trips(raw, jobs.Warehouse(tmp_root), dt.datetime(2026, 12, 15))
+    assert sorted(r.month for r in bronze.collect()) == ["01", "02"]
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_registered_table_sees_later_writes(spark, tmp_root):
     path = os.path.join(tmp_root, "t")
     sinks.replace_table(_kv(spark, [("2025", "06", 1)]), path, ["year", "month"], table="testdb.kv")
