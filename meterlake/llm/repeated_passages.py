@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -184,15 +183,21 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
     narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     starts = _stored(repeated_windows(docs, passage_words).groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
     bits = _bitmap(starts.select(F.xxhash64("doc_id").alias("hash")))
-    untouched = narrow.withColumn("starts", F.lit(None).cast("array<int>"))
-    rows = untouched
-    if bits:
-        shared = docs.sparkSession.sparkContext.broadcast(bits)
-
-        @F.pandas_udf("boolean")
-        def may_repeat(hashes: pd.Series) -> pd.Series:
-            return pd.Series(_Repeats(shared.value).has(hashes.to_numpy().view(np.uint64)))
-
-        marked = may_repeat(F.xxhash64("doc_id"))
-        rows = narrow.where(marked).join(starts, "doc_id", "left").union(untouched.where(~marked))
-    return rows.mapInArrow(run, "doc_id bigint, kept_text string, n_words bigint, n_removed bigint")
+    result = "doc_id bigint, kept_text string, n_words bigint, n_removed bigint"
+    whole = narrow.withColumn("starts", F.lit(None).cast("array<int>"))
+    if not bits:
+        return whole.mapInArrow(run, result)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    # The rows are picked where they are worked on: a separate filter would keep a second Python process for each task.
+    def picked(batches: Iterator[pa.RecordBatch], may_repeat: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _Repeats(shared.value).has(batch["hash"].to_numpy(zero_copy_only=False).view(np.uint64))
+            yield batch.filter(pa.array(found == may_repeat))
+
+    hashed = whole.withColumn("hash", F.xxhash64("doc_id"))
+    repeating = hashed.drop("starts").mapInArrow(
+        lambda batches: (b.select(["doc_id", "text"]) for b in picked(batches, True)), "doc_id bigint, text string"
+    )
+    joined = repeating.join(starts, "doc_id", "left").mapInArrow(run, result)
+    return joined.union(hashed.mapInArrow(lambda batches: run(picked(batches, False)), result))

@@ -135,6 +135,12 @@ def test_repeated_passages_match_plain_search(docs, texts, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_need_one_python_process_for_each_task(docs, capsys):
+    repeated_passages.remove_repeated_passages(docs).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_benchmark_items_are_found_in_any_case(spark, docs, nothing):
     item = "what is the name of the old river that runs past seven towns and a quiet mill near the sea"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (None, "no id")], "item_id bigint, text string")
