@@ -34,6 +34,9 @@ from meterlake.sources.landing import qualified_path
 # Tasks that look up a batch's files; by default Spark starts one for every file.
 LISTING_TASKS = 32
 
+# State of one row per month needs few partitions; each costs a task and a state file in every batch.
+MONTH_PARTITIONS = 4
+
 
 def trip_file_stream(
     spark: SparkSession,
@@ -105,11 +108,25 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
-def start_updates(agg: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run an aggregate stream in update mode into an upsert log at ``path``."""
+def start_updates(
+    agg: DataFrame, path: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Run an aggregate stream in update mode into an upsert log at ``path``.
+
+    ``state_partitions`` is the number of partitions of a new stream's state (default: the
+    session's shuffle partitions); a restarted stream keeps the number it began with.
+    """
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_updates(path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = agg.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()  # the stream takes a copy of the settings
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def monthly_totals_stream(trips: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -116,6 +116,17 @@ def test_digest_tells_microseconds_apart(spark):
     assert digests.distinct().count() == 2
 
 
+def test_monthly_state_keeps_to_few_partitions(spark, tmp_root):
+    landing, out, cp = (os.path.join(tmp_root, x) for x in ("landing", "out", "cp"))
+    _land(spark, landing, "trips/2025-06/a.parquet", _rows(spark, [(dt.datetime(2025, 6, 3, 10), 1, 1.0)]))
+    totals = jobs.monthly_totals_stream(jobs.trip_file_stream(spark, os.path.join(landing, "trips", "*")), spark.createDataFrame([(1,)], "LocationID int"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _run(jobs.start_updates(totals, out, cp, state_partitions=3))
+    assert len([d for d in os.listdir(os.path.join(cp, "state", "0")) if d.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert jobs.read_latest(spark, out, ["year_month"]).first()["Count_Records"] == 1
+
+
 def test_a_date_after_the_files_month_does_not_make_later_trips_late(spark, tmp_root):
     landing, out, cp = (os.path.join(tmp_root, x) for x in ("landing", "out", "cp"))
     glob = os.path.join(landing, "trips", "*", "*.parquet")
