@@ -34,6 +34,8 @@ from meterlake.sources.landing import qualified_path
 # Tasks that look up a batch's files; by default Spark starts one for every file.
 LISTING_TASKS = 32
 
+DOUBLES = {f.name for f in TRIP_SCHEMA if f.dataType.typeName() == "double"}
+
 # State of one row per month needs few partitions; each costs a task and a state file in every batch.
 MONTH_PARTITIONS = 4
 
@@ -159,15 +161,18 @@ def finish_monthly_totals(latest: DataFrame) -> DataFrame:
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """32-byte SHA-256 of an exact text form of the columns.
+    """128-bit digest of the exact values of trip columns, as two 64-bit hashes ``__a`` and ``__b``.
 
-    The JSON form keeps NULL fields and writes -0.0, NaN and every value
-    exactly, so two rows share a digest only if they are exact repeats
-    (up to a SHA-256 collision).
+    Spark's hash passes over NULLs and takes -0.0 for 0.0.  Which columns are NULL or a
+    negative zero is therefore hashed too, so two rows share a digest only if they are
+    exact repeats (up to a collision of all 128 bits).
     """
-    form = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    text = F.to_json(F.struct(*[F.col(c) for c in columns]), form)
-    return F.unhex(F.sha2(text, 256))
+    marked = [F.col(c).isNull() for c in columns]
+    marked += [(F.col(c) == 0) & (F.col(c).cast("string") == "-0.0") for c in columns if c in DOUBLES]
+    marks = F.lit(0).cast("bigint")
+    for bit, condition in enumerate(marked):
+        marks = marks.bitwiseOR(F.when(condition, F.lit(1 << bit).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+    return F.struct(F.xxhash64(marks, *columns).alias("__a"), F.xxhash64(*reversed(columns), marks).alias("__b"))
 
 
 def dedup_stream(trips: DataFrame) -> DataFrame:
@@ -175,10 +180,10 @@ def dedup_stream(trips: DataFrame) -> DataFrame:
 
     Seen rows are kept as state in the checkpoint, so repeats arriving in
     later batches, or after a restart, are dropped as well.  The state holds
-    one 32-byte digest per distinct row instead of the row itself.
+    one 16-byte digest per distinct row instead of the row itself.
     """
-    keyed = trips.select(*ROW_IDENTITY).withColumn("__digest", row_digest(ROW_IDENTITY))
-    return keyed.dropDuplicates(["__digest"]).drop("__digest")
+    keyed = trips.select(*ROW_IDENTITY).withColumn("__digest", row_digest(ROW_IDENTITY)).select(*ROW_IDENTITY, "__digest.*")
+    return keyed.dropDuplicates(["__a", "__b"]).drop("__a", "__b")
 
 
 def start_append(df: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -116,6 +116,12 @@ def test_digest_tells_microseconds_apart(spark):
     assert digests.distinct().count() == 2
 
 
+def test_digest_tells_nulls_and_negative_zeros_apart(spark):
+    rows = [(None, 1.0), (1.0, None), (0.0, 1.0), (-0.0, 1.0), (float("nan"), 1.0), (float("nan"), 1.0)]
+    digests = spark.createDataFrame(rows, "congestion_surcharge double, airport_fee double").select(jobs.row_digest(["congestion_surcharge", "airport_fee"]))
+    assert digests.distinct().count() == 5
+
+
 def test_monthly_state_keeps_to_few_partitions(spark, tmp_root):
     landing, out, cp = (os.path.join(tmp_root, x) for x in ("landing", "out", "cp"))
     _land(spark, landing, "trips/2025-06/a.parquet", _rows(spark, [(dt.datetime(2025, 6, 3, 10), 1, 1.0)]))
